@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.operators import behavior, clv, recommend, sales
 from basketlens.operators import rfm as rfm_ops
-from basketlens.operators import sales
 from basketlens.sources import load_shop_tables
 from basketlens.sources import source_row_counts as _source_row_counts
 
@@ -105,3 +105,85 @@ def rfm_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_lookup(spark: SparkSession, source_dir: str,
                     user_ids=rfm_ops.DEFAULT_LOOKUP_IDS) -> DataFrame:
     return rfm_ops.customer_lookup(rfm_segments(spark, source_dir), user_ids)
+
+
+# Lifetime value -------------------------------------------------------------
+
+def purchase_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clv.purchase_history(_tables(spark, source_dir).orders)
+
+
+def customer_clv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clv.customer_clv(_tables(spark, source_dir).orders)
+
+
+def customer_clv_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clv.customer_clv(_tables(spark, source_dir).orders, approximate=True)
+
+
+def clv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clv.clv_summary(customer_clv(spark, source_dir))
+
+
+def top_clv_customers(spark: SparkSession, source_dir: str, k: int = 50) -> DataFrame:
+    return clv.top_clv_customers(customer_clv(spark, source_dir), k)
+
+
+def clv_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clv.clv_histogram(customer_clv(spark, source_dir))
+
+
+# Behaviour ------------------------------------------------------------------
+
+def event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.event_counts(_tables(spark, source_dir).events)
+
+
+def conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.conversion_rates(_tables(spark, source_dir).events)
+
+
+def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.conversion_funnel(_tables(spark, source_dir).events)
+
+
+def monthly_event_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.monthly_event_trend(_tables(spark, source_dir).events)
+
+
+def events_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return behavior.events_by_category(t.events, t.products)
+
+
+def top_carted_products(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return behavior.top_carted_products(t.events, t.products, k)
+
+
+# Recommendations ------------------------------------------------------------
+
+def copurchase_pairs(spark: SparkSession, source_dir: str, min_count: int = 3,
+                     limit: int | None = 500) -> DataFrame:
+    return recommend.copurchase_pairs(_tables(spark, source_dir).items, min_count, limit)
+
+
+def bought_together(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return recommend.bought_together(recommend.copurchase_pairs(t.items), t.products, k)
+
+
+def top_product_pairs(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return recommend.top_product_pairs(recommend.copurchase_pairs(t.items), t.products, k)
+
+
+def user_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return recommend.user_purchases(t.items, t.products, t.orders)
+
+
+def category_recommendations(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return recommend.category_recommendations(
+        recommend.user_purchases(t.items, t.products, t.orders), t.products, k)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.operators import rfm, sales
+from basketlens.operators import behavior, clv, recommend, rfm, sales
 from basketlens.plans import jobs
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -31,6 +31,23 @@ PAIRS = {
     "segment_avg_spend": (jobs.segment_avg_spend, rfm.SEGMENT_AVG_SPEND_SQL),
     "rfm_histograms": (jobs.rfm_histograms, rfm.RFM_HISTOGRAMS_SQL),
     "customer_lookup": (jobs.customer_lookup, rfm.CUSTOMER_LOOKUP_SQL),
+    "purchase_history": (jobs.purchase_history, clv.PURCHASE_HISTORY_SQL),
+    "customer_clv": (jobs.customer_clv, clv.CUSTOMER_CLV_SQL),
+    "clv_summary": (jobs.clv_summary, clv.CLV_SUMMARY_SQL),
+    "top_clv_customers": (jobs.top_clv_customers, clv.TOP_CLV_CUSTOMERS_SQL),
+    "clv_histogram": (jobs.clv_histogram, clv.CLV_HISTOGRAM_SQL),
+    "event_counts": (jobs.event_counts, behavior.EVENT_COUNTS_SQL),
+    "conversion_rates": (jobs.conversion_rates, behavior.CONVERSION_RATES_SQL),
+    "conversion_funnel": (jobs.conversion_funnel, behavior.CONVERSION_FUNNEL_SQL),
+    "monthly_event_trend": (jobs.monthly_event_trend, behavior.MONTHLY_EVENT_TREND_SQL),
+    "events_by_category": (jobs.events_by_category, behavior.EVENTS_BY_CATEGORY_SQL),
+    "top_carted_products": (jobs.top_carted_products, behavior.TOP_CARTED_PRODUCTS_SQL),
+    "copurchase_pairs": (jobs.copurchase_pairs, recommend.COPURCHASE_PAIRS_SQL),
+    "bought_together": (jobs.bought_together, recommend.BOUGHT_TOGETHER_SQL),
+    "top_product_pairs": (jobs.top_product_pairs, recommend.TOP_PRODUCT_PAIRS_SQL),
+    "user_purchases": (jobs.user_purchases, recommend.USER_PURCHASES_SQL),
+    "category_recommendations": (jobs.category_recommendations,
+                                 recommend.CATEGORY_RECOMMENDATIONS_SQL),
 }
 
 
