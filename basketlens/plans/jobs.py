@@ -7,18 +7,74 @@ work lives in ``basketlens.operators``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.operators import behavior, clv, recommend, sales
+from basketlens.operators import (
+    behavior, churn, clv, health, insights, recommend, review_reports, review_rules,
+)
 from basketlens.operators import rfm as rfm_ops
+from basketlens.operators import sales, sentiment, text_features
+from basketlens.plans.build import build_warehouse, written_row_counts
+from basketlens.plans.models import ModelStore
+from basketlens.session import scoped_dir
 from basketlens.sources import load_shop_tables
+from basketlens.sources import schemas as S
 from basketlens.sources import source_row_counts as _source_row_counts
+from basketlens.sources.loader import source_path
+from basketlens.sources.warehouse import register_tables
+from basketlens.streaming.review_stream import run_review_analysis
+
+# Fitted models per (Spark application, source folder), so reports in one
+# application share one fit. Fits are deterministic for a given input.
+_FITTED: dict = {}
 
 
 def _tables(spark: SparkSession, source_dir: str):
     return load_shop_tables(spark, source_dir)
 
 
+def _memo(spark: SparkSession, kind: str, source_dir: str, fit):
+    key = (spark.sparkContext.applicationId, kind, source_dir.rstrip("/"))
+    if key not in _FITTED:
+        _FITTED[key] = fit()
+    return _FITTED[key]
+
+
+def sentiment_model(spark: SparkSession, source_dir: str) -> sentiment.SentimentModel:
+    """The review classifier fitted on ``source_dir`` (once per application)."""
+    return _memo(spark, "sentiment", source_dir,
+                 lambda: sentiment.train_sentiment_model(_tables(spark, source_dir).reviews))
+
+
+def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sentiment.score_reviews(sentiment_model(spark, source_dir),
+                                   _tables(spark, source_dir).reviews)
+
+
+def _churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return churn.churn_features(t.orders, _scored(spark, source_dir), t.events)
+
+
+def churn_model(spark: SparkSession, source_dir: str) -> churn.ChurnModel:
+    """The churn forest fitted on ``source_dir`` (once per application)."""
+    return _memo(spark, "churn", source_dir,
+                 lambda: churn.train_churn_model(_churn_features(spark, source_dir)))
+
+
+def _predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.churn_predictions(churn_model(spark, source_dir),
+                                   _churn_features(spark, source_dir))
+
+
+def _health(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return health.product_health(t.products, t.items, t.orders, _scored(spark, source_dir))
+
+
 # Sources ---------------------------------------------------------------------
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,3 +243,274 @@ def category_recommendations(spark: SparkSession, source_dir: str, k: int = 8) -
     t = _tables(spark, source_dir)
     return recommend.category_recommendations(
         recommend.user_purchases(t.items, t.products, t.orders), t.products, k)
+
+
+# Review text ------------------------------------------------------------------
+
+def clean_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return text_features.clean_reviews(_tables(spark, source_dir).reviews)
+
+
+def sentiment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return text_features.sentiment_labels(_tables(spark, source_dir).reviews)
+
+
+def tfidf_vocabulary(spark: SparkSession, source_dir: str, size: int = 3000) -> DataFrame:
+    return text_features.tfidf_vocabulary(_tables(spark, source_dir).reviews, size)
+
+
+def tfidf_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    reviews = _tables(spark, source_dir).reviews
+    return text_features.tfidf_weights(reviews, text_features.tfidf_vocabulary(reviews))
+
+
+def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return text_features.holdout_split(_tables(spark, source_dir).reviews)
+
+
+def aspect_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_rules.aspect_sentiment(_tables(spark, source_dir).reviews)
+
+
+def complaint_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_rules.complaint_detection(_tables(spark, source_dir).reviews)
+
+
+def sentiment_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fits the classifier, saves it to the model store, reports hold-out accuracy."""
+    model = sentiment_model(spark, source_dir)
+    ModelStore(spark, scoped_dir(spark, "models", source_dir)).save_sentiment(model)
+    return sentiment.model_metrics(spark, model)
+
+
+def review_sentiment_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _scored(spark, source_dir)
+
+
+def term_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sentiment.review_term_attributions(sentiment_model(spark, source_dir),
+                                              _tables(spark, source_dir).reviews)
+
+
+def top_term_attributions(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    ranked = sentiment.top_attributions(term_attributions(spark, source_dir), k)
+    return ranked.select("review_id", "rank", "term", "value")
+
+
+def review_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Analysis of every non-blank review with the classifier from the store."""
+    store = ModelStore(spark, scoped_dir(spark, "models", source_dir))
+    if not store.has_sentiment():
+        store.save_sentiment(sentiment_model(spark, source_dir))
+    return sentiment.analyze_reviews(store.load_sentiment(), _tables(spark, source_dir).reviews)
+
+
+def review_analysis_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the raw reviews through the saved classifier into an output
+    table with a checkpoint, then returns that table."""
+    store = ModelStore(spark, scoped_dir(spark, "models", source_dir))
+    if not store.has_sentiment():
+        store.save_sentiment(sentiment_model(spark, source_dir))
+    model = store.load_sentiment()
+    run_dir = scoped_dir(spark, "review-stream", source_dir)
+    source = source_path(source_dir, S.REVIEWS) + "*"
+    return run_review_analysis(spark, source, model, f"{run_dir}/output", f"{run_dir}/checkpoint")
+
+
+def model_store_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Saves both fitted models, reloads them and scores every review with the
+    reloaded classifier; ``matches_fitted`` compares with the in-memory fit."""
+    fitted = sentiment_model(spark, source_dir)
+    store = ModelStore(spark, scoped_dir(spark, "models", source_dir))
+    store.save_sentiment(fitted)
+    store.save_churn(churn_model(spark, source_dir))
+    reloaded = store.load_sentiment()
+    store.load_churn()
+    reviews = _tables(spark, source_dir).reviews
+    fresh = sentiment.score_reviews(reloaded, reviews).select(
+        "review_id", "predicted_sentiment", "sentiment_confidence", "clean_text")
+    before = sentiment.score_reviews(fitted, reviews).select(
+        "review_id", "clean_text",
+        F.col("predicted_sentiment").alias("fitted_sentiment")).dropDuplicates(
+        ["review_id", "clean_text"])
+    return (fresh.join(before, ["review_id", "clean_text"], "left")
+            .select("review_id", "predicted_sentiment", "sentiment_confidence",
+                    (F.col("predicted_sentiment") == F.col("fitted_sentiment"))
+                    .alias("matches_fitted")))
+
+
+def review_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_reports.review_overview(_scored(spark, source_dir))
+
+
+def sentiment_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_reports.sentiment_by_category(_scored(spark, source_dir),
+                                                _tables(spark, source_dir).products)
+
+
+# Churn ------------------------------------------------------------------------
+
+def churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.churn_labels(_tables(spark, source_dir).orders)
+
+
+def user_order_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.user_order_features(_tables(spark, source_dir).orders)
+
+
+def user_review_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.user_review_features(_scored(spark, source_dir))
+
+
+def user_event_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.user_event_features(_tables(spark, source_dir).events)
+
+
+def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _churn_features(spark, source_dir)
+
+
+def churn_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fits the forest, saves it to the model store, reports hold-out accuracy."""
+    model = churn_model(spark, source_dir)
+    ModelStore(spark, scoped_dir(spark, "models", source_dir)).save_churn(model)
+    return churn.churn_model_metrics(spark, model)
+
+
+def churn_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _predictions(spark, source_dir)
+
+
+def churn_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.churn_summary(_predictions(spark, source_dir))
+
+
+def churn_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.churn_histogram(_predictions(spark, source_dir))
+
+
+def high_risk_customers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return churn.high_risk_customers(_predictions(spark, source_dir), k)
+
+
+def churn_alert_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.churn_alert_count(_predictions(spark, source_dir))
+
+
+# Product health -----------------------------------------------------------------
+
+def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return health.product_sales(t.items, t.orders)
+
+
+def product_review_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return health.product_review_stats(_scored(spark, source_dir))
+
+
+def health_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return health.health_components(t.products, health.product_sales(t.items, t.orders),
+                                    health.product_review_stats(_scored(spark, source_dir)))
+
+
+def product_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _health(spark, source_dir)
+
+
+def health_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return health.health_categories(_tables(spark, source_dir).products)
+
+
+def health_table(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
+    return health.health_table(_health(spark, source_dir), category)
+
+
+def health_summary(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
+    return health.health_summary(_health(spark, source_dir), category)
+
+
+def healthiest_products(spark: SparkSession, source_dir: str, k: int = 15,
+                        category: str | None = None) -> DataFrame:
+    return health.healthiest_products(_health(spark, source_dir), k, category)
+
+
+def weakest_products(spark: SparkSession, source_dir: str, k: int = 15,
+                     category: str | None = None) -> DataFrame:
+    return health.weakest_products(_health(spark, source_dir), k, category)
+
+
+def health_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return health.health_by_category(_health(spark, source_dir))
+
+
+def critical_product_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return health.critical_product_count(_health(spark, source_dir))
+
+
+# Insights -----------------------------------------------------------------------
+
+def most_negative_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.most_negative_category(_scored(spark, source_dir),
+                                           _tables(spark, source_dir).products)
+
+
+def top_revenue_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return insights.top_revenue_category(t.items, t.products, t.orders)
+
+
+def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.cart_abandonment(_tables(spark, source_dir).events)
+
+
+def top_revenue_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.top_revenue_segment(rfm_segments(spark, source_dir))
+
+
+def insight_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.insight_feed(
+        churn_alert_count(spark, source_dir), top_revenue_category(spark, source_dir),
+        most_negative_category(spark, source_dir), cart_abandonment(spark, source_dir),
+        critical_product_count(spark, source_dir), top_revenue_segment(spark, source_dir),
+        cancellation_rate(spark, source_dir))
+
+
+def recommended_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.recommended_actions(most_negative_category(spark, source_dir),
+                                        critical_product_count(spark, source_dir))
+
+
+# Warehouse ----------------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the warehouse into the shared folder and returns written row counts."""
+    warehouse_dir = scoped_dir(spark, "warehouse", source_dir)
+    store_dir = scoped_dir(spark, "models", source_dir)
+    build_warehouse(spark, source_dir, warehouse_dir, store_dir)
+    return written_row_counts(spark, warehouse_dir)
+
+
+REPORT_SQL = """
+SELECT p.category,
+       COUNT(DISTINCT o.order_id) AS orders,
+       CAST(SUM(i.item_total) AS DOUBLE) AS revenue,
+       COUNT(DISTINCT e.user_id) AS carting_users
+FROM shop_order_items i
+JOIN shop_orders o ON i.order_id = o.order_id
+JOIN shop_products p ON i.product_id = p.product_id
+LEFT JOIN (SELECT DISTINCT user_id, product_id FROM shop_events WHERE event_type = :event_type) e
+  ON e.product_id = i.product_id AND e.user_id = i.user_id
+WHERE o.order_status = :status AND o.order_date >= :since
+GROUP BY p.category
+ORDER BY revenue DESC NULLS LAST, p.category
+"""
+
+
+def warehouse_sql_report(spark: SparkSession, source_dir: str, sql: str = REPORT_SQL,
+                         args: dict | None = None) -> DataFrame:
+    """Runs a report's SQL with bound parameters over the shop tables as views."""
+    register_tables(spark, {name: source_path(source_dir, name) for name in S.SOURCE_TABLES})
+    params = args if args is not None else {
+        "status": "completed", "event_type": "cart", "since": _dt.datetime(2023, 1, 1)}
+    return spark.sql(sql, args=params)

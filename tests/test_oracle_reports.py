@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.operators import behavior, clv, recommend, rfm, sales
+from basketlens.operators import (
+    behavior, churn, clv, health, insights, recommend, review_rules, rfm, sales, text_features,
+)
 from basketlens.plans import jobs
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -48,11 +50,26 @@ PAIRS = {
     "user_purchases": (jobs.user_purchases, recommend.USER_PURCHASES_SQL),
     "category_recommendations": (jobs.category_recommendations,
                                  recommend.CATEGORY_RECOMMENDATIONS_SQL),
+    "top_revenue_segment": (jobs.top_revenue_segment, insights.TOP_REVENUE_SEGMENT_SQL),
+    "top_revenue_category": (jobs.top_revenue_category, insights.TOP_REVENUE_CATEGORY_SQL),
+    "cart_abandonment": (jobs.cart_abandonment, insights.CART_ABANDONMENT_SQL),
+    "churn_labels": (jobs.churn_labels, churn.CHURN_LABELS_SQL),
+    "user_order_features": (jobs.user_order_features, churn.USER_ORDER_FEATURES_SQL),
+    "user_event_features": (jobs.user_event_features, churn.USER_EVENT_FEATURES_SQL),
+    "product_sales": (jobs.product_sales, health.PRODUCT_SALES_SQL),
+    "health_categories": (jobs.health_categories, health.HEALTH_CATEGORIES_SQL),
+    "clean_reviews": (jobs.clean_reviews, text_features.CLEAN_REVIEWS_SQL),
+    "sentiment_labels": (jobs.sentiment_labels, text_features.SENTIMENT_LABELS_SQL),
+    "tfidf_vocabulary": (jobs.tfidf_vocabulary, text_features.TFIDF_VOCABULARY_SQL),
+    "tfidf_weights": (jobs.tfidf_weights, text_features.TFIDF_WEIGHTS_SQL),
+    "holdout_split": (jobs.holdout_split, text_features.HOLDOUT_SPLIT_SQL),
+    "aspect_sentiment": (jobs.aspect_sentiment, review_rules.ASPECT_SENTIMENT_SQL),
+    "complaint_detection": (jobs.complaint_detection, review_rules.COMPLAINT_DETECTION_SQL),
 }
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_report_matches_sql(spark, name, scale):
     import os
     from tests.conftest import data_root
