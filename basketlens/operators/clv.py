@@ -49,17 +49,26 @@ def customer_clv(orders: DataFrame, cap_quantile: float = 0.99, approximate: boo
     takes it from a quantile sketch (rank error ``1 / accuracy``).
     """
     projected = clv_projection(purchase_history(orders))
-    if approximate:
-        cap_expr = F.percentile_approx("clv_raw", cap_quantile, accuracy).cast("double")
-    else:
-        cap_expr = F.percentile("clv_raw", cap_quantile)
-    cap = scalar(projected.agg(cap_expr))
-    clv = F.when(F.col("clv_raw").isNull(), F.lit(None).cast("double")).otherwise(
-        F.least(F.col("clv_raw"), cap))
+    clv = capped_at_quantile(projected, "clv_raw", cap_quantile, approximate, accuracy)
     return projected.select("user_id", "total_spent", "order_count", "avg_order_value",
                             "days_active", "purchase_rate", clv.alias("clv_12m"))
 
 
+def capped_at_quantile(df: DataFrame, value_col: str, q: float = 0.99,
+                       approximate: bool = False, accuracy: int = 100000):
+    """``value_col`` capped above at its own q-quantile over ``df``; null stays null.
+
+    Uncapped 1, 2, 4 and 10 give 1, 2, 4 and 9.82 at q = 0.99.
+    """
+    if approximate:
+        cap_expr = F.percentile_approx(value_col, q, accuracy).cast("double")
+    else:
+        cap_expr = F.percentile(value_col, q)
+    cap = scalar(df.agg(cap_expr))
+    value = F.col(value_col)
+    return F.when(value.isNull(), F.lit(None).cast("double")).otherwise(F.least(value, cap))
+
+
 _PROJECTED_SQL = f"""
 SELECT *, avg_order_value * purchase_rate * 12.0 AS clv_raw FROM (
   SELECT *, order_count / (days_active / 30.0 + 1.0) AS purchase_rate FROM ({PURCHASE_HISTORY_SQL}))
