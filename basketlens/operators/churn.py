@@ -145,13 +145,14 @@ def _label(df: DataFrame) -> DataFrame:
 
 
 def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_trees: int = 100,
-                      max_depth: int = 12, max_bins: int = 128) -> ChurnModel:
+                      max_depth: int = 12, max_bins: int = 128,
+                      max_memory_mb: int = 1024) -> ChurnModel:
     """Random forest on the training users; hold-out accuracy in ``metrics``."""
     data = _label(holdout_users(features, seed)).persist()
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                     maxDepth=max_depth, maxBins=max_bins, seed=seed,
-                                    featureSubsetStrategy="sqrt")
+                                    featureSubsetStrategy="sqrt", maxMemoryInMB=max_memory_mb)
     train = data.filter(~F.col("is_test"))
     model = Pipeline(stages=[assembler, forest]).fit(train)
     test = model.transform(data.filter(F.col("is_test")))

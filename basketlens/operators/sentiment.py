@@ -96,7 +96,8 @@ def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
     terms = [r["term"] for r in vocab]
     idf = [float(r["idf"]) for r in vocab]
     features = PipelineModel(stages=feature_stages(terms, idf))
-    train = features.transform(labelled.filter(~F.col("is_test")))
+    train = (features.transform(labelled.filter(~F.col("is_test")))
+             .select("features", "label").persist())
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no labelled training reviews")
@@ -104,6 +105,7 @@ def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
                             regParam=1.0 / (c * n_train), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, family="binomial")
     lr_model = lr.fit(train)
+    train.unpersist()
     pipeline = PipelineModel(stages=feature_stages(terms, idf) + [lr_model])
     metrics = {"train_rows": int(n_train)}
     metrics.update(_accuracy(pipeline.transform(labelled.filter(F.col("is_test")))))
@@ -177,21 +179,29 @@ def analyze_reviews(model: SentimentModel, reviews: DataFrame, k: int = 8) -> Da
     """For each review row with non-blank text: class, confidence in percent,
     aspects with polarity, complaint labels and the k strongest terms.
 
-    Rows are keyed by review id and a hash of the text, so repeated rows are
-    analysed once and then restored; every step after that single grouping
-    stays in the key's partition.
+    Row-wise work (cleaning, scoring, lexicon tags) runs where the rows are
+    read. Rows are then keyed by review id and a hash of the text, so the
+    term attributions of repeated rows are computed once; every step after
+    that single grouping stays in the key's partition, and the repeats are
+    restored at the end.
     """
     spark = reviews.sparkSession
     keys = ["review_id", "_text_hash"]
-    keyed = (reviews.filter(~is_blank("review_text"))
-             .withColumn("_text_hash", F.xxhash64("review_text"))
-             .groupBy(*keys)
-             .agg(F.first("review_text").alias("review_text"),
-                  F.count(F.lit(1)).alias("_copies")))
-    featured = with_terms(keyed)
-    scored = _predict(model, featured)
+    rows = (reviews.filter(~is_blank("review_text"))
+            .withColumn("_text_hash", F.xxhash64("review_text")))
+    scored = _predict(model, with_terms(rows))
+    tagged = scored.select(
+        *keys, "terms",
+        F.when(F.col("predicted_sentiment") == 1, F.lit("Positive"))
+        .otherwise(F.lit("Negative")).alias("sentiment"),
+        (F.col("sentiment_confidence") * F.lit(100.0)).alias("confidence_pct"),
+        aspect_map("review_text").alias("aspects"),
+        complaint_labels("review_text").alias("complaints"))
+    carried = ["terms", "sentiment", "confidence_pct", "aspects", "complaints"]
+    keyed = tagged.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried],
+                                      F.count(F.lit(1)).alias("_copies"))
     table = model.term_table(spark)
-    weights = term_weights(featured.select(*keys, "terms"), keys, table)
+    weights = term_weights(keyed.select(*keys, "terms"), keys, table)
     values = (weights.join(F.broadcast(table.select("term", "coef", "background_mean")), "term")
               .select(*keys, "term",
                       (F.col("coef") * (F.col("weight") - F.col("background_mean"))).alias("value")))
@@ -202,13 +212,8 @@ def analyze_reviews(model: SentimentModel, reviews: DataFrame, k: int = 8) -> Da
     top_terms = F.coalesce(
         F.transform("_top", lambda s: F.struct(s["term"].alias("term"), s["value"].alias("value"))),
         empty)
-    return (scored.join(top, keys, "left")
-            .select("review_id", "_copies",
-                    F.when(F.col("predicted_sentiment") == 1, F.lit("Positive"))
-                    .otherwise(F.lit("Negative")).alias("sentiment"),
-                    (F.col("sentiment_confidence") * F.lit(100.0)).alias("confidence_pct"),
-                    aspect_map("review_text").alias("aspects"),
-                    complaint_labels("review_text").alias("complaints"),
-                    top_terms.alias("top_terms"))
+    return (keyed.join(top, keys, "left")
+            .select("review_id", "_copies", "sentiment", "confidence_pct", "aspects",
+                    "complaints", top_terms.alias("top_terms"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .drop("_copies", "_copy"))

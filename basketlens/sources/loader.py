@@ -55,6 +55,23 @@ def read_source(spark: SparkSession, source_dir: str, table: str,
     return conform(df, table)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over the cluster's cores when its scan yields fewer
+    splits than that (a few large unsplittable files).
+
+    Review text is CPU-heavy per row; a large table already arrives in many
+    splits and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose per-row work (text cleaning, model scoring) dominates.
+CPU_HEAVY = (S.REVIEWS,)
+
+
 @dataclass
 class ShopTables:
     """The six raw tables of one shop, read lazily from one folder."""
@@ -66,7 +83,8 @@ class ShopTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_source(self.spark, self.source_dir, name, self.fmt)
+            df = read_source(self.spark, self.source_dir, name, self.fmt)
+            self._cache[name] = spread(df) if name in CPU_HEAVY else df
         return self._cache[name]
 
     @property
