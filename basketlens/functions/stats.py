@@ -93,11 +93,19 @@ def ranked_top_k(df: DataFrame, k: int | None, order: Sequence[Column],
                  partition_by: Sequence[str] | None = None, rank_col: str = "rank") -> DataFrame:
     """Rows numbered 1.. in ``order`` (within ``partition_by`` groups), first k kept.
 
-    With a limit, Spark applies a per-partition group limit before the
-    exchange, so at most k rows per group and map task are shuffled.
+    A global top-k is a sort with a limit, which Spark runs as a per-partition
+    top-k merged once, so only k rows per task ever move. A per-group top-k
+    filters a row number; for small k Spark applies the group limit on the
+    map side before the exchange. Without k every row is numbered, which
+    sorts the whole input in one partition, so it is meant for bounded
+    inputs such as the catalog.
     """
-    w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
-    out = df.withColumn(rank_col, F.row_number().over(w))
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(*order)
+        out = df.withColumn(rank_col, F.row_number().over(w))
+        if k is not None:
+            out = out.filter(F.col(rank_col) <= k)
+        return out.withColumn(rank_col, F.col(rank_col).cast("int"))
     if k is not None:
-        out = out.filter(F.col(rank_col) <= k)
-    return out.withColumn(rank_col, F.col(rank_col).cast("int"))
+        df = df.orderBy(*order).limit(k)
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

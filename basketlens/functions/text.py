@@ -42,19 +42,29 @@ def clean_text(text: str | Column, stop_words: Sequence[str] = L.STOP_WORDS) ->
     return F.array_join(kept, " ")
 
 
-def model_terms(clean: str | Column) -> Column:
-    """Unigrams of two or more letters, then bigrams of consecutive unigrams.
+def model_unigrams(clean: str | Column) -> Column:
+    """Words of two or more letters of cleaned text, in order."""
+    return F.filter(F.split(col(clean), " "), lambda t: F.length(t) >= 2)
+
+
+def with_bigrams(unigrams: str | Column) -> Column:
+    """Unigrams followed by the bigrams of consecutive unigrams.
 
     One-letter words are dropped before bigrams are formed, so a bigram can
     span a removed word.
     """
-    toks = F.filter(F.split(col(clean), " "), lambda t: F.length(t) >= 2)
+    toks = col(unigrams)
     pairs = F.greatest(F.size(toks) - 1, F.lit(0))
     bigrams = F.zip_with(F.slice(toks, 1, pairs), F.slice(toks, 2, pairs),
                          lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(toks, bigrams)
 
 
+def model_terms(clean: str | Column) -> Column:
+    """Unigrams then bigrams of cleaned text, as one expression."""
+    return with_bigrams(model_unigrams(clean))
+
+
 def _any_contains(lowered: Column, phrases: Sequence[str]) -> Column:
     cond = F.lit(False)
     for phrase in phrases:
@@ -83,9 +93,8 @@ def lexicon_polarity(text: str | Column, positive: Sequence[str] = L.POSITIVE_WO
 
 def aspect_map(text: str | Column, aspects=L.ASPECT_TERMS) -> Column:
     """Map from each mentioned aspect to the review's lexicon polarity."""
-    polarity = lexicon_polarity(text)
     labels = mentioned_aspects(text, aspects)
-    return F.map_from_arrays(labels, F.transform(labels, lambda _: polarity))
+    return F.map_from_arrays(labels, F.array_repeat(lexicon_polarity(text), F.size(labels)))
 
 
 def complaint_labels(text: str | Column, complaints=L.COMPLAINT_PHRASES) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.functions import lexicons as L
 from basketlens.functions.columns import holdout_flag, split_hash
 from basketlens.functions.stats import ranked_top_k, scalar
-from basketlens.functions.text import clean_text, model_terms
+from basketlens.functions.text import clean_text, model_unigrams, with_bigrams
 
 # Unicode white space, spelled out for engines whose \s is ASCII only.
 WHITE_SPACE_CLASS = (r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
@@ -60,9 +60,15 @@ FROM shop_reviews WHERE rating IN (1, 2, 4, 5)
 
 
 def with_terms(reviews: DataFrame) -> DataFrame:
-    """Adds ``clean_text`` and the model ``terms`` (unigrams then bigrams)."""
+    """Adds ``clean_text`` and the model ``terms`` (unigrams then bigrams).
+
+    The unigram list is its own projection, so the bigram step reuses it
+    instead of splitting the text again.
+    """
     return (reviews.withColumn("clean_text", clean_text("review_text"))
-            .withColumn("terms", model_terms("clean_text")))
+            .withColumn("_unigrams", model_unigrams("clean_text"))
+            .withColumn("terms", with_bigrams("_unigrams"))
+            .drop("_unigrams"))
 
 
 def tfidf_vocabulary(reviews: DataFrame, size: int | None = 3000) -> DataFrame:
