@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -181,12 +181,14 @@ def analyze_reviews(model: SentimentModel, reviews: DataFrame, k: int = 8) -> Da
 
     Row-wise work (cleaning, scoring, lexicon tags) runs where the rows are
     read. Rows are then keyed by review id and a hash of the text, so the
-    term attributions of repeated rows are computed once; every step after
-    that single grouping stays in the key's partition, and the repeats are
+    term attributions of repeated rows are computed once. After that single
+    grouping every step (term counts, norms, ranking, the final fold) stays
+    in the key's partition and reads the keyed rows once; the repeats are
     restored at the end.
     """
     spark = reviews.sparkSession
     keys = ["review_id", "_text_hash"]
+    carried = ["sentiment", "confidence_pct", "aspects", "complaints", "_copies"]
     rows = (reviews.filter(~is_blank("review_text"))
             .withColumn("_text_hash", F.xxhash64("review_text")))
     scored = _predict(model, with_terms(rows))
@@ -197,22 +199,30 @@ def analyze_reviews(model: SentimentModel, reviews: DataFrame, k: int = 8) -> Da
         (F.col("sentiment_confidence") * F.lit(100.0)).alias("confidence_pct"),
         aspect_map("review_text").alias("aspects"),
         complaint_labels("review_text").alias("complaints"))
-    carried = ["terms", "sentiment", "confidence_pct", "aspects", "complaints"]
-    keyed = tagged.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried],
-                                      F.count(F.lit(1)).alias("_copies"))
-    table = model.term_table(spark)
-    weights = term_weights(keyed.select(*keys, "terms"), keys, table)
-    values = (weights.join(F.broadcast(table.select("term", "coef", "background_mean")), "term")
-              .select(*keys, "term",
-                      (F.col("coef") * (F.col("weight") - F.col("background_mean"))).alias("value")))
-    top = (top_attributions(values, k, keys)
-           .groupBy(*keys)
-           .agg(F.array_sort(F.collect_list(F.struct("rank", "term", "value"))).alias("_top")))
-    empty = F.array().cast("array<struct<term:string,value:double>>")
-    top_terms = F.coalesce(
-        F.transform("_top", lambda s: F.struct(s["term"].alias("term"), s["value"].alias("value"))),
-        empty)
-    return (keyed.join(top, keys, "left")
+    keyed = tagged.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in ["terms", *carried[:-1]]],
+        F.count(F.lit(1)).alias("_copies"))
+    table = F.broadcast(model.term_table(spark))
+    per_term = (keyed.select(*keys, *carried, F.explode_outer("terms").alias("term"))
+                .join(table, "term", "left")
+                .groupBy(*keys, "term")
+                .agg(*[F.first(c).alias(c) for c in carried],
+                     (F.count(F.lit(1)) * F.first("idf")).alias("raw"),
+                     F.first("coef").alias("coef"),
+                     F.first("background_mean").alias("background_mean")))
+    by_key = Window.partitionBy(*keys)
+    weight = F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(by_key))
+    valued = per_term.withColumn(
+        "value", F.col("coef") * (weight - F.col("background_mean")))
+    order = [F.col("value").isNull(), F.abs("value").desc(), F.col("term").asc()]
+    ranked = (valued.withColumn("rank", F.row_number().over(by_key.orderBy(*order)))
+              .filter(F.col("rank") <= k))
+    entry = F.when(F.col("value").isNotNull(), F.struct("rank", "term", "value"))
+    folded = ranked.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried],
+                                       F.array_sort(F.collect_list(entry)).alias("_top"))
+    top_terms = F.transform(
+        "_top", lambda s: F.struct(s["term"].alias("term"), s["value"].alias("value")))
+    return (folded
             .select("review_id", "_copies", "sentiment", "confidence_pct", "aspects",
                     "complaints", top_terms.alias("top_terms"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

@@ -142,3 +142,24 @@ def test_stream_equals_batch_and_survives_restart(spark, text_model, tables):
     batch = sentiment.analyze_reviews(text_model, spark.read.parquet(source))
     assert _analysis_rows(streamed) == _analysis_rows(batch)
     reviews.unpersist()
+
+
+def test_analysis_matches_standalone_reports(spark, text_model, tables):
+    reviews = tables.reviews
+    analysis = sentiment.analyze_reviews(text_model, reviews)
+    top = sentiment.top_attributions(sentiment.review_term_attributions(text_model, reviews))
+    expected = {}
+    for r in top.collect():
+        expected.setdefault(r.review_id, []).append((r.rank, r.term, round(r.value, 9)))
+    got = {}
+    for r in analysis.select("review_id", "top_terms").distinct().collect():
+        got[r.review_id] = [(i + 1, t.term, round(t.value, 9)) for i, t in enumerate(r.top_terms)]
+    for review_id, terms in got.items():
+        assert terms == sorted(expected.get(review_id, [])), review_id
+    scored = sentiment.score_reviews(text_model, reviews).filter(
+        F.col("review_text").rlike(r"(?U)\S"))
+    assert analysis.count() == scored.count()
+    pairs = (scored.select("review_id", "predicted_sentiment").distinct()
+             .join(analysis.select("review_id", "sentiment").distinct(), "review_id"))
+    mismatched = pairs.filter((F.col("predicted_sentiment") == 1) != (F.col("sentiment") == "Positive"))
+    assert mismatched.count() == 0
