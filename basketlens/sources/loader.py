@@ -128,3 +128,8 @@ def source_row_counts(tables: ShopTables) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
+    for name in S.SOURCE_TABLES)

@@ -12,9 +12,11 @@ from basketlens.operators import (
     behavior, churn, clv, health, insights, recommend, review_rules, rfm, sales, text_features,
 )
 from basketlens.plans import jobs
+from basketlens.sources import loader
 from tests.conftest import assert_same_rows, duck_rows
 
 PAIRS = {
+    "source_row_counts": (jobs.source_row_counts, loader.SOURCE_ROW_COUNTS_SQL),
     "total_revenue": (jobs.total_revenue, sales.TOTAL_REVENUE_SQL),
     "total_customers": (jobs.total_customers, sales.TOTAL_CUSTOMERS_SQL),
     "completed_order_count": (jobs.completed_order_count, sales.COMPLETED_ORDER_COUNT_SQL),
