@@ -135,3 +135,80 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, e.product_id) AS INTEGER)
 FROM shop_events e JOIN shop_products p ON e.product_id = p.product_id
 WHERE e.event_type = 'cart' GROUP BY e.product_id ORDER BY carts DESC, e.product_id LIMIT 15
 """
+
+
+def daily_event_trend(events: DataFrame) -> DataFrame:
+    """Rows per calendar day (``yyyy-MM-dd``) and exact event type."""
+    return (events.groupBy(F.date_format("event_timestamp", "yyyy-MM-dd").alias("day"),
+                           "event_type")
+            .agg(F.count(F.lit(1)).cast("long").alias("events"))
+            .orderBy("day", "event_type"))
+
+
+DAILY_EVENT_TREND_SQL = """
+SELECT strftime(event_timestamp, '%Y-%m-%d') AS day, event_type, CAST(COUNT(*) AS BIGINT) AS events
+FROM shop_events GROUP BY 1, 2
+"""
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Sessions reaching each funnel stage, and their share of sessions with a view.
+
+    Each session is first reduced to which stages it reached (one grouping
+    with map-side combine, so a very long session costs no more than its
+    rows), then the stage flags are summed.
+    """
+    t = F.col("event_type")
+    per_session = (events.filter(F.col("session_id").isNotNull())
+                   .groupBy("session_id")
+                   .agg(*[F.max((t == s).cast("int")).alias(s) for s in FUNNEL_STAGES]))
+    totals = per_session.agg(F.count(F.lit(1)).cast("long").alias("sessions"),
+                             *[F.coalesce(F.sum(s), F.lit(0)).cast("long").alias(s)
+                               for s in FUNNEL_STAGES])
+    stages = F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(s).alias("stage"),
+                 F.col(s).alias("sessions"),
+                 F.coalesce(F.try_divide(F.col(s).cast("double"), F.col("view").cast("double"))
+                            * F.lit(100.0), F.lit(0.0)).alias("pct_of_viewing_sessions"))
+        for i, s in enumerate(FUNNEL_STAGES)])
+    return totals.select(F.inline(stages))
+
+
+SESSION_FUNNEL_SQL = """
+WITH s AS (
+  SELECT session_id,
+         MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS v,
+         MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+         MAX(CASE WHEN event_type = 'wishlist' THEN 1 ELSE 0 END) AS w,
+         MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+  FROM shop_events WHERE session_id IS NOT NULL GROUP BY session_id),
+t AS (SELECT COALESCE(SUM(v), 0) AS v, COALESCE(SUM(c), 0) AS c, COALESCE(SUM(w), 0) AS w,
+             COALESCE(SUM(p), 0) AS p FROM s)
+SELECT 1 AS position, 'view' AS stage, CAST(v AS BIGINT) AS sessions,
+       COALESCE(v::DOUBLE / NULLIF(v, 0) * 100.0, 0.0) AS pct_of_viewing_sessions FROM t
+UNION ALL SELECT 2, 'cart', CAST(c AS BIGINT), COALESCE(c::DOUBLE / NULLIF(v, 0) * 100.0, 0.0) FROM t
+UNION ALL SELECT 3, 'wishlist', CAST(w AS BIGINT), COALESCE(w::DOUBLE / NULLIF(v, 0) * 100.0, 0.0) FROM t
+UNION ALL SELECT 4, 'purchase', CAST(p AS BIGINT), COALESCE(p::DOUBLE / NULLIF(v, 0) * 100.0, 0.0) FROM t
+"""
+
+
+def device_conversion(events: DataFrame) -> DataFrame:
+    """Funnel totals and conversion percentages per device (null device included)."""
+    t = F.col("event_type")
+    counts = events.groupBy("device").agg(
+        *[F.count_if(t == s).cast("long").alias(f"{s}s") for s in FUNNEL_STAGES])
+    return (counts.withColumn("view_to_cart_pct", _pct_or_zero("carts", "views"))
+            .withColumn("cart_to_purchase_pct", _pct_or_zero("purchases", "carts")))
+
+
+DEVICE_CONVERSION_SQL = """
+SELECT device, views, carts, wishlists, purchases,
+       COALESCE(carts::DOUBLE / NULLIF(views, 0) * 100.0, 0.0) AS view_to_cart_pct,
+       COALESCE(purchases::DOUBLE / NULLIF(carts, 0) * 100.0, 0.0) AS cart_to_purchase_pct
+FROM (SELECT device,
+             CAST(COUNT(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS views,
+             CAST(COUNT(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS carts,
+             CAST(COUNT(*) FILTER (WHERE event_type = 'wishlist') AS BIGINT) AS wishlists,
+             CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases
+      FROM shop_events GROUP BY device)
+"""

@@ -23,6 +23,7 @@ from basketlens.session import scoped_dir
 from basketlens.sources import load_shop_tables
 from basketlens.sources import schemas as S
 from basketlens.sources import source_row_counts as _source_row_counts
+from basketlens.sources import loader
 from basketlens.sources.loader import source_path
 from basketlens.sources.warehouse import register_tables
 from basketlens.streaming.review_stream import run_review_analysis
@@ -81,6 +82,10 @@ def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _source_row_counts(_tables(spark, source_dir))
 
 
+def source_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loader.source_quality(_tables(spark, source_dir))
+
+
 # Sales KPIs ------------------------------------------------------------------
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,6 +222,18 @@ def top_carted_products(spark: SparkSession, source_dir: str, k: int = 15) -> Da
     return behavior.top_carted_products(t.events, t.products, k)
 
 
+def daily_event_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.daily_event_trend(_tables(spark, source_dir).events)
+
+
+def session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.session_funnel(_tables(spark, source_dir).events)
+
+
+def device_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.device_conversion(_tables(spark, source_dir).events)
+
+
 # Recommendations ------------------------------------------------------------
 
 def copurchase_pairs(spark: SparkSession, source_dir: str, min_count: int = 3,

@@ -133,3 +133,57 @@ def source_row_counts(tables: ShopTables) -> DataFrame:
 SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
     for name in S.SOURCE_TABLES)
+
+
+# Key column of each raw table, and whether rows sharing it are promised copies.
+TABLE_KEYS = {
+    S.USERS: "user_id", S.ORDERS: "order_id", S.PRODUCTS: "product_id",
+    S.REVIEWS: "review_id", S.EVENTS: "event_id", S.ORDER_ITEMS: None,
+}
+
+
+def source_quality(tables: ShopTables) -> DataFrame:
+    """Per raw table: rows, distinct keys, rows beyond the first per key
+    (repeated exports), rows with a null key, and fully repeated rows.
+
+    Each figure comes from one grouping per table with map-side combine.
+    """
+    frames = []
+    for name in S.SOURCE_TABLES:
+        df = tables.table(name)
+        key = TABLE_KEYS[name]
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        repeated = per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long")
+                               .alias("repeated_rows"))
+        if key:
+            keyed = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                           F.count_distinct(key).cast("long").alias("distinct_keys"),
+                           F.count_if(F.col(key).isNull()).cast("long").alias("null_keys"))
+        else:
+            keyed = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                           F.lit(None).cast("long").alias("distinct_keys"),
+                           F.lit(None).cast("long").alias("null_keys"))
+        frames.append(keyed.unionByName(repeated, allowMissingColumns=True)
+                      .agg(F.lit(name).alias("table_name"),
+                           F.max("row_count").alias("row_count"),
+                           F.max("distinct_keys").alias("distinct_keys"),
+                           F.max("null_keys").alias("null_keys"),
+                           F.max("repeated_rows").alias("repeated_rows")))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def _quality_sql(name: str) -> str:
+    key = TABLE_KEYS[name]
+    distinct = f"CAST(COUNT(DISTINCT {key}) AS BIGINT)" if key else "CAST(NULL AS BIGINT)"
+    nulls = (f"CAST(COUNT(*) FILTER (WHERE {key} IS NULL) AS BIGINT)" if key
+             else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+            f"{distinct} AS distinct_keys, {nulls} AS null_keys, "
+            f"CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT) "
+            f"AS repeated_rows FROM {name}")
+
+
+SOURCE_QUALITY_SQL = " UNION ALL ".join(_quality_sql(name) for name in S.SOURCE_TABLES)

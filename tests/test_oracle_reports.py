@@ -17,6 +17,10 @@ from tests.conftest import assert_same_rows, duck_rows
 
 PAIRS = {
     "source_row_counts": (jobs.source_row_counts, loader.SOURCE_ROW_COUNTS_SQL),
+    "source_quality": (jobs.source_quality, loader.SOURCE_QUALITY_SQL),
+    "daily_event_trend": (jobs.daily_event_trend, behavior.DAILY_EVENT_TREND_SQL),
+    "session_funnel": (jobs.session_funnel, behavior.SESSION_FUNNEL_SQL),
+    "device_conversion": (jobs.device_conversion, behavior.DEVICE_CONVERSION_SQL),
     "total_revenue": (jobs.total_revenue, sales.TOTAL_REVENUE_SQL),
     "total_customers": (jobs.total_customers, sales.TOTAL_CUSTOMERS_SQL),
     "completed_order_count": (jobs.completed_order_count, sales.COMPLETED_ORDER_COUNT_SQL),
