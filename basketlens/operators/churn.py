@@ -220,3 +220,54 @@ def churn_alert_count(predictions: DataFrame, above: float = 0.7) -> DataFrame:
     """Users whose churn probability is strictly above ``above``."""
     return predictions.agg(
         F.count_if(F.col("churn_probability") > above).cast("long").alias("alert_users"))
+
+
+# SQL over warehouse tables, where shop_reviews carries predicted_sentiment.
+USER_REVIEW_FEATURES_SQL = """
+SELECT user_id, CAST(AVG(rating) AS DOUBLE) AS avg_rating, CAST(COUNT(*) AS BIGINT) AS review_count,
+       CAST(COUNT(*) FILTER (WHERE predicted_sentiment = 0) AS BIGINT) AS neg_review_count
+FROM shop_reviews WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+CHURN_FEATURES_SQL = f"""
+WITH l AS ({CHURN_LABELS_SQL}), o AS ({USER_ORDER_FEATURES_SQL}),
+r AS ({USER_REVIEW_FEATURES_SQL}), e AS ({USER_EVENT_FEATURES_SQL})
+SELECT l.user_id, l.order_date, l.churned, l.days_since, o.order_count,
+       COALESCE(o.avg_order_value, 0.0) AS avg_order_value, o.total_spent, o.cancelled_count,
+       o.returned_count, COALESCE(r.avg_rating, 0.0) AS avg_rating,
+       COALESCE(r.review_count, 0) AS review_count,
+       COALESCE(r.neg_review_count, 0) AS neg_review_count, COALESCE(e.total_events, 0) AS total_events,
+       COALESCE(e.cart_events, 0) AS cart_events, COALESCE(e.view_events, 0) AS view_events,
+       COALESCE(e.purchase_events, 0) AS purchase_events
+FROM l JOIN o ON o.user_id = l.user_id
+LEFT JOIN r ON r.user_id = l.user_id LEFT JOIN e ON e.user_id = l.user_id
+"""
+
+# SQL over a relation churn_predictions(user_id, churned, days_since, order_count,
+# total_spent, avg_rating, churn_probability).
+CHURN_RISK_SQL = """
+SELECT user_id, CASE WHEN churn_probability > 0 AND churn_probability <= 0.33 THEN 'Low'
+                     WHEN churn_probability > 0.33 AND churn_probability <= 0.66 THEN 'Medium'
+                     WHEN churn_probability > 0.66 AND churn_probability <= 1 THEN 'High' END AS churn_risk
+FROM churn_predictions
+"""
+
+CHURN_SUMMARY_SQL = f"""
+SELECT CAST(COUNT(*) FILTER (WHERE churn_risk = 'High') AS BIGINT) AS high_risk,
+       CAST(COUNT(*) FILTER (WHERE churn_risk = 'Medium') AS BIGINT) AS medium_risk,
+       CAST(COUNT(*) FILTER (WHERE churn_risk = 'Low') AS BIGINT) AS low_risk,
+       CAST(COALESCE(SUM(churned), 0) AS BIGINT) AS churned
+FROM churn_predictions JOIN ({CHURN_RISK_SQL}) b USING (user_id)
+"""
+
+HIGH_RISK_CUSTOMERS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY churn_probability DESC, user_id) AS INTEGER) AS rank,
+       user_id, churn_probability, days_since, order_count, total_spent, avg_rating
+FROM churn_predictions JOIN ({CHURN_RISK_SQL}) b USING (user_id)
+WHERE churn_risk = 'High' ORDER BY churn_probability DESC, user_id LIMIT 20
+"""
+
+CHURN_ALERT_COUNT_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE churn_probability > 0.7) AS BIGINT) AS alert_users
+FROM churn_predictions
+"""

@@ -167,3 +167,80 @@ def critical_product_count(health: DataFrame, below: float = CRITICAL_BELOW) ->
     """Products scoring strictly below ``below``."""
     return health.agg(F.count_if(F.col("health_score") < below).cast("long")
                       .alias("critical_products"))
+
+
+# SQL over warehouse tables, where shop_reviews carries predicted_sentiment.
+PRODUCT_REVIEW_STATS_SQL = """
+SELECT product_id, CAST(AVG(rating) AS DOUBLE) AS avg_rating, CAST(COUNT(*) AS BIGINT) AS review_count,
+       CAST(COUNT(*) FILTER (WHERE predicted_sentiment = 0) AS BIGINT) AS neg_reviews,
+       CAST(COUNT(*) FILTER (WHERE predicted_sentiment = 1) AS BIGINT) AS pos_reviews
+FROM shop_reviews GROUP BY product_id
+"""
+
+HEALTH_COMPONENTS_SQL = f"""
+WITH sales AS ({PRODUCT_SALES_SQL}), stats AS ({PRODUCT_REVIEW_STATS_SQL}),
+j AS (
+  SELECT p.product_id, p.product_name, p.category, p.brand, COALESCE(p.price, 0.0) AS price,
+         COALESCE(p.rating, 0.0) AS rating, p.launched_at,
+         COALESCE(s.units_sold, 0) AS units_sold, COALESCE(s.revenue, 0.0) AS revenue,
+         COALESCE(s.order_count, 0) AS order_count, COALESCE(r.avg_rating, 0.0) AS avg_rating,
+         COALESCE(r.review_count, 0) AS review_count, COALESCE(r.neg_reviews, 0) AS neg_reviews,
+         COALESCE(r.pos_reviews, 0) AS pos_reviews
+  FROM shop_products p LEFT JOIN sales s ON s.product_id = p.product_id
+  LEFT JOIN stats r ON r.product_id = p.product_id),
+b AS (SELECT MIN(revenue) AS lo, MAX(revenue) AS hi FROM j)
+SELECT j.*,
+       LEAST(GREATEST((revenue - lo) / (hi - lo + 1e-9) * 100.0, 0.0), 100.0) AS sales_score,
+       LEAST(GREATEST(avg_rating / 5.0 * 100.0, 0.0), 100.0) AS rating_score,
+       CASE WHEN review_count > 0 THEN pos_reviews / (review_count + 1e-9) * 100.0 ELSE 50.0 END
+         AS sentiment_score,
+       CASE WHEN review_count > 0 THEN neg_reviews / (review_count + 1e-9) * 100.0 ELSE 0.0 END
+         AS complaint_rate
+FROM j, b
+"""
+
+PRODUCT_HEALTH_SQL = f"""
+SELECT *, round_even(LEAST(GREATEST(0.35 * sales_score + 0.25 * rating_score
+                                    + 0.25 * sentiment_score - 0.15 * complaint_rate, 0.0), 100.0)
+                     * 10.0, 0) / 10.0 AS health_score
+FROM ({HEALTH_COMPONENTS_SQL})
+"""
+
+HEALTH_BY_CATEGORY_SQL = f"""
+SELECT category, ROUND(AVG(health_score), 1) AS avg_health, CAST(COUNT(*) AS BIGINT) AS products,
+       CAST(COUNT(*) FILTER (WHERE health_score < 30) AS BIGINT) AS critical
+FROM ({PRODUCT_HEALTH_SQL}) GROUP BY category
+"""
+
+HEALTH_TABLE_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY health_score DESC, product_id) AS INTEGER) AS rank,
+       product_id, product_name, category, brand, health_score, avg_rating, revenue, units_sold,
+       complaint_rate
+FROM ({PRODUCT_HEALTH_SQL})
+"""
+
+HEALTHIEST_PRODUCTS_SQL = f"""
+SELECT rank, product_id, product_name, health_score FROM ({HEALTH_TABLE_SQL}) WHERE rank <= 15
+"""
+
+WEAKEST_PRODUCTS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY health_score, product_id DESC) AS INTEGER) AS rank,
+       product_id, product_name, health_score
+FROM ({PRODUCT_HEALTH_SQL}) ORDER BY health_score, product_id DESC LIMIT 15
+"""
+
+HEALTH_SUMMARY_SQL = f"""
+WITH h AS ({HEALTH_TABLE_SQL})
+SELECT (SELECT AVG(health_score) FROM h) AS avg_health,
+       (SELECT product_id FROM h WHERE rank = 1) AS best_product_id,
+       (SELECT product_name FROM h WHERE rank = 1) AS best_product_name,
+       (SELECT product_id FROM h ORDER BY rank DESC LIMIT 1) AS worst_product_id,
+       (SELECT product_name FROM h ORDER BY rank DESC LIMIT 1) AS worst_product_name,
+       (SELECT CAST(COUNT(*) FILTER (WHERE health_score < 30) AS BIGINT) FROM h) AS critical,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM h) AS products
+"""
+
+CRITICAL_PRODUCT_COUNT_SQL = f"""
+SELECT CAST(COUNT(*) FILTER (WHERE health_score < 30) AS BIGINT) AS critical_products
+FROM ({PRODUCT_HEALTH_SQL})
+"""

@@ -162,3 +162,11 @@ WITH seg AS ({RFM_SEGMENTS_SQL})
 SELECT segment, ROUND(CAST(SUM(CAST(monetary AS DECIMAL(20,4))) AS DOUBLE), 0) AS revenue
 FROM seg GROUP BY segment ORDER BY revenue DESC NULLS LAST, segment LIMIT 1
 """
+
+# SQL over warehouse tables, where shop_reviews carries predicted_sentiment.
+MOST_NEGATIVE_CATEGORY_SQL = """
+SELECT p.category,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE r.predicted_sentiment = 0) / COUNT(*), 1) AS neg_pct
+FROM shop_reviews r JOIN shop_products p ON p.product_id = r.product_id
+GROUP BY p.category ORDER BY neg_pct DESC NULLS LAST, p.category NULLS LAST LIMIT 1
+"""

@@ -31,3 +31,21 @@ def sentiment_by_category(scored: DataFrame, products: DataFrame) -> DataFrame:
             .agg(round_half_up(safe_pct(F.sum("pos"), F.sum("n")), 1).alias("positive_pct"),
                  F.sum("n").cast("long").alias("reviews"))
             .orderBy(F.col("positive_pct").desc(), F.col("category").asc_nulls_last()))
+
+
+# SQL over warehouse tables, where shop_reviews carries predicted_sentiment.
+REVIEW_OVERVIEW_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS total_reviews,
+       CAST(COUNT(*) FILTER (WHERE predicted_sentiment = 1) AS BIGINT) AS positive,
+       CAST(COUNT(*) FILTER (WHERE predicted_sentiment = 0) AS BIGINT) AS negative,
+       ROUND(AVG(rating), 2) AS avg_rating
+FROM shop_reviews
+"""
+
+SENTIMENT_BY_CATEGORY_SQL = """
+SELECT p.category,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE r.predicted_sentiment = 1) / COUNT(*), 1) AS positive_pct,
+       CAST(COUNT(*) AS BIGINT) AS reviews
+FROM shop_reviews r JOIN shop_products p ON p.product_id = r.product_id
+GROUP BY p.category
+"""
