@@ -26,7 +26,7 @@ from basketlens.functions.columns import holdout_flag, split_hash
 from basketlens.functions.stats import ranked_top_k
 from basketlens.functions.text import aspect_map, complaint_labels, is_blank
 from basketlens.operators.text_features import (
-    LABELLED_RATINGS, distinct_reviews, sentiment_label, term_weights, tfidf_vocabulary,
+    LABELLED_RATINGS, distinct_reviews, sentiment_label, term_weights, vocabulary_from_terms,
     with_terms,
 )
 
@@ -92,7 +92,7 @@ def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
     feature standardisation.
     """
     labelled = _labelled(reviews, seed).persist()
-    vocab = tfidf_vocabulary(reviews, size).orderBy("rank").select("term", "idf").collect()
+    vocab = vocabulary_from_terms(labelled, size).orderBy("rank").select("term", "idf").collect()
     terms = [r["term"] for r in vocab]
     idf = [float(r["idf"]) for r in vocab]
     features = PipelineModel(stages=feature_stages(terms, idf))

@@ -72,13 +72,19 @@ def with_terms(reviews: DataFrame) -> DataFrame:
 
 
 def tfidf_vocabulary(reviews: DataFrame, size: int | None = 3000) -> DataFrame:
-    """The ``size`` most frequent terms of labelled reviews with their IDF.
+    """The ``size`` most frequent terms of labelled reviews with their IDF."""
+    return vocabulary_from_terms(
+        with_terms(reviews.filter(F.col("rating").isin(*LABELLED_RATINGS))), size)
+
+
+def vocabulary_from_terms(docs: DataFrame, size: int | None = 3000) -> DataFrame:
+    """Vocabulary of documents that carry a ``terms`` column.
 
     One pass: each document emits (term, 1, 0) per occurrence and (term, 0,
     1) per distinct term, and a single grouping with map-side combine sums
-    both, however hot a term is. Ranked by count, then term.
+    both, however hot a term is. Ranked by count, then term; the top ``size``
+    come from a per-partition top-k, not a global sort.
     """
-    docs = with_terms(reviews.filter(F.col("rating").isin(*LABELLED_RATINGS)))
     n_docs = scalar(docs.agg(F.count(F.lit(1)).cast("double")))
     marks = F.concat(
         F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("tc"),
