@@ -109,3 +109,14 @@ def ranked_top_k(df: DataFrame, k: int | None, order: Sequence[Column],
     if k is not None:
         df = df.orderBy(*order).limit(k)
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def holdout_accuracy(predictions: DataFrame, label: str = "label",
+                     prediction: str = "prediction") -> DataFrame:
+    """One row: held-out rows, the share predicted correctly, and the larger
+    class's share (the accuracy of always guessing the majority)."""
+    share = F.avg(F.col(label).cast("double"))
+    return predictions.agg(
+        F.count(F.lit(1)).cast("long").alias("test_rows"),
+        F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"),
+        F.greatest(share, F.lit(1.0) - share).alias("majority_share"))

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import elapsed_days, holdout_flag, money, money_sum
-from basketlens.functions.stats import equal_width_histogram, ranked_top_k, scalar
+from basketlens.functions.stats import (
+    equal_width_histogram, holdout_accuracy, ranked_top_k, scalar,
+)
 
 FEATURES = (
     "days_since", "order_count", "avg_order_value", "total_spent", "cancelled_count",
@@ -156,16 +158,11 @@ def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_tr
     train = data.filter(~F.col("is_test"))
     model = Pipeline(stages=[assembler, forest]).fit(train)
     test = model.transform(data.filter(F.col("is_test")))
-    row = test.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
-        F.avg("label").alias("share_1")).first()
+    row = holdout_accuracy(test).first()
     train_rows = train.count()
     data.unpersist()
-    share = row["share_1"]
-    metrics = {"train_rows": int(train_rows), "test_rows": int(row["n"]),
-               "accuracy": row["accuracy"],
-               "majority_share": None if share is None else max(share, 1.0 - share)}
+    metrics = {"train_rows": int(train_rows), "test_rows": int(row["test_rows"]),
+               "accuracy": row["accuracy"], "majority_share": row["majority_share"]}
     return ChurnModel(model, metrics)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from basketlens.functions.columns import holdout_flag, split_hash
-from basketlens.functions.stats import ranked_top_k
+from basketlens.functions.stats import holdout_accuracy, ranked_top_k
 from basketlens.functions.text import aspect_map, complaint_labels, is_blank
 from basketlens.operators.text_features import (
     LABELLED_RATINGS, distinct_reviews, sentiment_label, term_weights, vocabulary_from_terms,
@@ -73,13 +73,9 @@ def feature_stages(terms: list[str], idf: list[float]) -> list:
 
 
 def _accuracy(scored: DataFrame) -> dict:
-    row = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
-        F.avg(F.col("label")).alias("share_1")).first()
-    share = row["share_1"]
-    majority = None if share is None else max(share, 1.0 - share)
-    return {"test_rows": int(row["n"]), "accuracy": row["accuracy"], "majority_share": majority}
+    row = holdout_accuracy(scored).first()
+    return {"test_rows": int(row["test_rows"]), "accuracy": row["accuracy"],
+            "majority_share": row["majority_share"]}
 
 
 def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,

@@ -264,3 +264,24 @@ def test_equal_width_histogram_edges(spark):
     assert got == {1: 2, 2: 0, 3: 0}
     empty = spark.createDataFrame([], "x double")
     assert equal_width_histogram(empty, "x", 3, "n").count() == 0
+
+
+def test_holdout_flag_matches_md5(spark):
+    import hashlib
+    from basketlens.functions.columns import holdout_flag
+    ids = [f"R{i:011d}" for i in range(200)] + ["", "ü-id"]
+    df = spark.createDataFrame([(i,) for i in ids], "k string")
+    got = {r.k: r.t for r in df.select("k", holdout_flag("k").alias("t")).collect()}
+    for k in ids:
+        expected = hashlib.md5(f"42:{k}".encode("utf-8")).hexdigest()[:8] < "33333333"
+        assert got[k] == expected, k
+    share = sum(got.values()) / len(got)
+    assert 0.1 < share < 0.3
+
+
+def test_holdout_accuracy(spark):
+    from basketlens.functions.stats import holdout_accuracy
+    df = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0)],
+                               "label double, prediction double")
+    r = holdout_accuracy(df).first()
+    assert (r.test_rows, r.accuracy, r.majority_share) == (4, 0.5, 0.75)
