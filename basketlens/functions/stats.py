@@ -49,17 +49,67 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int,
 
 
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
+EDGE_PROBS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
+
+_PARTITION_SHIFT = 33
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> list:
+    """Exact quantiles of non-null ``value_col``, interpolated linearly between
+    closest ranks (NumPy's default): ``x[lo] + (x[hi] - x[lo]) * frac`` for
+    rank ``h = (n - 1) p``. Returns None for each p when there are no values.
+
+    The values are sorted across the cluster (range partitioning) and
+    numbered within each partition; only the per-partition row counts and
+    the few rows at the wanted ranks come back to the Spark driver, so no
+    task or driver ever holds all values, however many distinct ones there
+    are. Ties are equal values, so their order does not matter.
+    """
+    ordered = (df.select(F.col(value_col).cast("double").alias("x"))
+               .filter(F.col("x").isNotNull())
+               .orderBy("x")
+               .withColumn("_id", F.monotonically_increasing_id())
+               .persist())
+    try:
+        counts = {r["pid"]: r["n"] for r in ordered.groupBy(
+            F.shiftright("_id", _PARTITION_SHIFT).alias("pid")).count()
+            .withColumnRenamed("count", "n").collect()}
+        total = sum(counts.values())
+        if total == 0:
+            return [None for _ in probs]
+        starts, running = {}, 0
+        for pid in sorted(counts):
+            starts[pid] = running
+            running += counts[pid]
+
+        def row_id(rank: int) -> int:
+            pid = max(p for p in starts if starts[p] <= rank)
+            return (pid << _PARTITION_SHIFT) + (rank - starts[pid])
+
+        wanted = {}
+        for p in probs:
+            h = (total - 1) * float(p)
+            lo = int(h // 1)
+            hi = min(lo + 1, total - 1)
+            wanted[p] = (lo, hi, h - lo)
+        ids = {row_id(r) for lo, hi, _ in wanted.values() for r in (lo, hi)}
+        picked = {r["_id"]: r["x"] for r in
+                  ordered.filter(F.col("_id").isin(list(ids))).select("_id", "x").collect()}
+        out = []
+        for p in probs:
+            lo, hi, frac = wanted[p]
+            a, b = picked[row_id(lo)], picked[row_id(hi)]
+            out.append(a + (b - a) * frac)
+        return out
+    finally:
+        ordered.unpersist()
 
 
 def quantile_edges(value: str | Column, probs: Sequence[float] = QUINTILES,
                    approximate: bool = False, accuracy: int = 100000) -> Column:
-    """Aggregate ``[min, q_1, ..., q_k, max]`` over non-null ``value``.
-
-    Exact edges use linear interpolation between closest ranks (as NumPy's
-    default); Spark merges the per-partition value counts in one task, which
-    suits millions of distinct values. Approximate edges use a quantile
-    sketch with rank error ``1 / accuracy`` of the row count, for inputs too
-    large for one task; minimum and maximum stay exact.
+    """Aggregate ``[min, q_1, ..., q_k, max]`` over non-null ``value`` with
+    sketch quantiles (rank error ``1 / accuracy`` of the row count); minimum
+    and maximum stay exact. For exact edges use :func:`exact_edges`.
     """
     x = col(value).cast("double")
     if approximate:
@@ -69,6 +119,11 @@ def quantile_edges(value: str | Column, probs: Sequence[float] = QUINTILES,
     return F.concat(F.array(F.min(x)), inner, F.array(F.max(x)))
 
 
+def exact_edges(df: DataFrame, value_col: str, probs: Sequence[float] = EDGE_PROBS) -> Column:
+    """Literal array of exact quantiles of ``value_col`` over ``df``."""
+    return F.array(*[F.lit(v).cast("double") for v in exact_quantiles(df, value_col, probs)])
+
+
 def quintile_score(value: str | Column, edges: Column) -> Column:
     """1 + the number of the four inner edges strictly below ``value``; 3 for
     every row when any two of the six edges coincide."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import elapsed_days, is_completed, money, money_sum
-from basketlens.functions.stats import equal_width_histogram, ranked_top_k, scalar
+from basketlens.functions.stats import equal_width_histogram, exact_quantiles, ranked_top_k, scalar
 from basketlens.operators.rfm import _hist_sql
 
 
@@ -61,10 +61,13 @@ def capped_at_quantile(df: DataFrame, value_col: str, q: float = 0.99,
     Uncapped 1, 2, 4 and 10 give 1, 2, 4 and 9.82 at q = 0.99.
     """
     if approximate:
-        cap_expr = F.percentile_approx(value_col, q, accuracy).cast("double")
+        cap = scalar(df.agg(F.percentile_approx(value_col, q, accuracy).cast("double")))
     else:
-        cap_expr = F.percentile(value_col, q)
-    cap = scalar(df.agg(cap_expr))
+        df.persist()
+        try:
+            cap = F.lit(exact_quantiles(df, value_col, [q])[0]).cast("double")
+        finally:
+            df.unpersist()
     value = F.col(value_col)
     return F.when(value.isNull(), F.lit(None).cast("double")).otherwise(F.least(value, cap))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import elapsed_days, is_completed, money, money_sum
 from basketlens.functions.stats import (
-    equal_width_histogram, quantile_edges, quintile_score, scalar,
+    equal_width_histogram, exact_edges, quantile_edges, quintile_score, scalar,
 )
 
 SEGMENTS = ("VIP", "Loyal", "Regular", "At Risk", "Lost")
@@ -48,17 +48,25 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 10
     """Quintile scores 1-5 per metric and their sum.
 
     Edges are the minimum, the 20/40/60/80th percentiles and the maximum over
-    all buyers, computed in one aggregation. A value scores 1 plus the number
+    all buyers; exact edges come from a distributed sort, so no single task
+    holds every value. A value scores 1 plus the number
     of inner edges strictly below it (recency is reversed: 6 minus that). If
     any two edges of a metric coincide, every buyer scores 3 on it.
     ``approximate=True`` uses sketch percentiles for very large buyer bases.
     """
-    edges = scalar(metrics.agg(F.struct(*[
-        quantile_edges(m, approximate=approximate, accuracy=accuracy).alias(m)
-        for m in METRICS])))
-    r = F.lit(6) - quintile_score("recency", edges.getField("recency"))
-    f = quintile_score("frequency", edges.getField("frequency"))
-    m = quintile_score("monetary", edges.getField("monetary"))
+    if approximate:
+        sketch = scalar(metrics.agg(F.struct(*[
+            quantile_edges(m, approximate=True, accuracy=accuracy).alias(m) for m in METRICS])))
+        edges = {m: sketch.getField(m) for m in METRICS}
+    else:
+        metrics.persist()
+        try:
+            edges = {m: exact_edges(metrics, m) for m in METRICS}
+        finally:
+            metrics.unpersist()
+    r = F.lit(6) - quintile_score("recency", edges["recency"])
+    f = quintile_score("frequency", edges["frequency"])
+    m = quintile_score("monetary", edges["monetary"])
     return (metrics
             .withColumn("recency_score", r.cast("int"))
             .withColumn("frequency_score", f)

@@ -285,3 +285,19 @@ def test_holdout_accuracy(spark):
                                "label double, prediction double")
     r = holdout_accuracy(df).first()
     assert (r.test_rows, r.accuracy, r.majority_share) == (4, 0.5, 0.75)
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+    from basketlens.functions.stats import exact_quantiles
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.integers(0, 50, 700), rng.normal(100, 30, 300).round(2),
+                             np.full(500, 7.0)])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    probs = [0.0, 0.2, 0.4, 0.6, 0.8, 0.99, 1.0]
+    got = exact_quantiles(df.repartition(5), "v", probs)
+    assert got == pytest.approx(list(np.quantile(values, probs)), abs=1e-9)
+    empty = spark.createDataFrame([], "v double")
+    assert exact_quantiles(empty, "v", [0.5]) == [None]
+    one = spark.createDataFrame([(4.0,)], "v double")
+    assert exact_quantiles(one, "v", [0.0, 0.5, 1.0]) == [4.0, 4.0, 4.0]
