@@ -151,9 +151,8 @@ def ranked_top_k(df: DataFrame, k: int | None, order: Sequence[Column],
     A global top-k is a sort with a limit, which Spark runs as a per-partition
     top-k merged once, so only k rows per task ever move. A per-group top-k
     filters a row number; for small k Spark applies the group limit on the
-    map side before the exchange. Without k every row is numbered, which
-    sorts the whole input in one partition, so it is meant for bounded
-    inputs such as the catalog.
+    map side before the exchange. Without k every row is numbered by
+    :func:`number_rows`, which keeps the sort distributed.
     """
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(*order)
@@ -162,8 +161,30 @@ def ranked_top_k(df: DataFrame, k: int | None, order: Sequence[Column],
             out = out.filter(F.col(rank_col) <= k)
         return out.withColumn(rank_col, F.col(rank_col).cast("int"))
     if k is not None:
-        df = df.orderBy(*order).limit(k)
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return (df.orderBy(*order).limit(k)
+                .withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int")))
+    return number_rows(df, order, rank_col)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number every row 1.. in ``order`` without gathering rows in one task.
+
+    Rows are sorted across range partitions and numbered within each; the
+    per-partition counts (one row per partition, so their size is bounded by
+    the partition count) give each partition its starting number. ``order``
+    should be a total order (end it with a key) for the numbers to be stable.
+    """
+    ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    pid = F.shiftright("_row_id", _PARTITION_SHIFT)
+    starts = (ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(
+                  Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select("_pid", "_start"))
+    local = F.col("_row_id") - F.shiftleft(F.col("_pid"), _PARTITION_SHIFT)
+    return (ordered.withColumn("_pid", pid)
+            .join(F.broadcast(starts), "_pid")
+            .withColumn(rank_col, (F.col("_start") + local + 1).cast("int"))
+            .drop("_pid", "_start", "_row_id"))
 
 
 def holdout_accuracy(predictions: DataFrame, label: str = "label",

@@ -301,3 +301,15 @@ def test_exact_quantiles_match_numpy(spark):
     assert exact_quantiles(empty, "v", [0.5]) == [None]
     one = spark.createDataFrame([(4.0,)], "v double")
     assert exact_quantiles(one, "v", [0.0, 0.5, 1.0]) == [4.0, 4.0, 4.0]
+
+
+def test_number_rows_is_a_distributed_row_number(spark):
+    from pyspark.sql import Window
+    from basketlens.functions.stats import number_rows
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"),
+                                     (F.col("id") % 13).alias("g")).repartition(7)
+    order = [F.col("g").desc(), F.col("k").asc()]
+    fast = {(r.k, r.rank) for r in number_rows(df, order).collect()}
+    slow = {(r.k, r.rank) for r in df.withColumn("rank", F.row_number().over(
+        Window.orderBy(*order))).collect()}
+    assert fast == slow
