@@ -54,55 +54,60 @@ EDGE_PROBS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 _PARTITION_SHIFT = 33
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, so every
+    later use sees the same partitions (range-partition bounds come from a
+    sample and may differ between two evaluations of the same plan)."""
+    from basketlens.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> list:
     """Exact quantiles of non-null ``value_col``, interpolated linearly between
     closest ranks (NumPy's default): ``x[lo] + (x[hi] - x[lo]) * frac`` for
     rank ``h = (n - 1) p``. Returns None for each p when there are no values.
 
-    The values are sorted across the cluster (range partitioning) and
-    numbered within each partition; only the per-partition row counts and
+    The values are sorted across the cluster (range partitioning), numbered
+    within each partition and checkpointed; only the per-partition row counts and
     the few rows at the wanted ranks come back to the Spark driver, so no
     task or driver ever holds all values, however many distinct ones there
     are. Ties are equal values, so their order does not matter.
     """
-    ordered = (df.select(F.col(value_col).cast("double").alias("x"))
-               .filter(F.col("x").isNotNull())
-               .orderBy("x")
-               .withColumn("_id", F.monotonically_increasing_id())
-               .persist())
-    try:
-        counts = {r["pid"]: r["n"] for r in ordered.groupBy(
-            F.shiftright("_id", _PARTITION_SHIFT).alias("pid")).count()
-            .withColumnRenamed("count", "n").collect()}
-        total = sum(counts.values())
-        if total == 0:
-            return [None for _ in probs]
-        starts, running = {}, 0
-        for pid in sorted(counts):
-            starts[pid] = running
-            running += counts[pid]
-
-        def row_id(rank: int) -> int:
-            pid = max(p for p in starts if starts[p] <= rank)
-            return (pid << _PARTITION_SHIFT) + (rank - starts[pid])
-
-        wanted = {}
-        for p in probs:
-            h = (total - 1) * float(p)
-            lo = int(h // 1)
-            hi = min(lo + 1, total - 1)
-            wanted[p] = (lo, hi, h - lo)
-        ids = {row_id(r) for lo, hi, _ in wanted.values() for r in (lo, hi)}
-        picked = {r["_id"]: r["x"] for r in
-                  ordered.filter(F.col("_id").isin(list(ids))).select("_id", "x").collect()}
-        out = []
-        for p in probs:
-            lo, hi, frac = wanted[p]
-            a, b = picked[row_id(lo)], picked[row_id(hi)]
-            out.append(a + (b - a) * frac)
-        return out
-    finally:
-        ordered.unpersist()
+    ordered = _fixed(df.select(F.col(value_col).cast("double").alias("x"))
+                     .filter(F.col("x").isNotNull())
+                     .orderBy("x")
+                     .withColumn("_id", F.monotonically_increasing_id()))
+    counts = {r["pid"]: r["n"] for r in ordered.groupBy(
+        F.shiftright("_id", _PARTITION_SHIFT).alias("pid")).count()
+        .withColumnRenamed("count", "n").collect()}
+    total = sum(counts.values())
+    if total == 0:
+        return [None for _ in probs]
+    starts, running = {}, 0
+    for pid in sorted(counts):
+        starts[pid] = running
+        running += counts[pid]
+
+    def row_id(rank: int) -> int:
+        pid = max(p for p in starts if starts[p] <= rank)
+        return (pid << _PARTITION_SHIFT) + (rank - starts[pid])
+
+    wanted = {}
+    for p in probs:
+        h = (total - 1) * float(p)
+        lo = int(h // 1)
+        hi = min(lo + 1, total - 1)
+        wanted[p] = (lo, hi, h - lo)
+    ids = {row_id(r) for lo, hi, _ in wanted.values() for r in (lo, hi)}
+    picked = {r["_id"]: r["x"] for r in
+              ordered.filter(F.col("_id").isin(list(ids))).select("_id", "x").collect()}
+    out = []
+    for p in probs:
+        lo, hi, frac = wanted[p]
+        a, b = picked[row_id(lo)], picked[row_id(hi)]
+        out.append(a + (b - a) * frac)
+    return out
 
 
 def quantile_edges(value: str | Column, probs: Sequence[float] = QUINTILES,
@@ -169,12 +174,13 @@ def ranked_top_k(df: DataFrame, k: int | None, order: Sequence[Column],
 def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row 1.. in ``order`` without gathering rows in one task.
 
-    Rows are sorted across range partitions and numbered within each; the
-    per-partition counts (one row per partition, so their size is bounded by
-    the partition count) give each partition its starting number. ``order``
-    should be a total order (end it with a key) for the numbers to be stable.
+    Rows are sorted across range partitions, numbered within each and
+    checkpointed, so the numbering is fixed; the per-partition counts (one
+    row per partition, so their size is bounded by the partition count) give
+    each partition its starting number. ``order`` should be a total order
+    (end it with a key) for the numbers to be stable.
     """
-    ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    ordered = _fixed(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
     pid = F.shiftright("_row_id", _PARTITION_SHIFT)
     starts = (ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_start", F.coalesce(F.sum("_n").over(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import is_completed
-from basketlens.functions.stats import ranked_top_k
+from basketlens.functions.stats import number_rows, ranked_top_k
 
 
 def copurchase_pairs(items: DataFrame, min_count: int = 3, limit: int | None = 500) -> DataFrame:
@@ -115,6 +115,18 @@ WHERE i.user_id IS NOT NULL
 """
 
 
+def rank_within(df: DataFrame, group: str, order, rank_col: str) -> DataFrame:
+    """Number rows 1.. within each ``group`` value in ``order``, without
+    sorting a whole group in one task: rows are numbered over one global
+    (group, order) sort, and each group's first number (one row per group)
+    is subtracted."""
+    numbered = number_rows(df, [F.col(group).asc(), *order], "_global")
+    firsts = numbered.groupBy(group).agg(F.min("_global").alias("_first"))
+    return (numbered.join(firsts, group)
+            .withColumn(rank_col, (F.col("_global") - F.col("_first") + 1).cast("int"))
+            .drop("_global", "_first"))
+
+
 def category_recommendations(purchases: DataFrame, products: DataFrame, k: int = 8) -> DataFrame:
     """Each buyer's k best-rated unbought products from the categories they bought in.
 
@@ -125,10 +137,9 @@ def category_recommendations(purchases: DataFrame, products: DataFrame, k: int =
     candidates bounded by k per category plus the buyer's own purchases.
     """
     order = [F.col("rating").desc_nulls_last(), F.col("product_id").asc()]
-    catalog = (products.filter(F.col("category").isNotNull())
-               .withColumn("cat_rank", F.row_number().over(
-                   Window.partitionBy("category").orderBy(*order)))
-               .select("category", "cat_rank", "product_id", "product_name", "price", "rating"))
+    catalog = rank_within(products.filter(F.col("category").isNotNull()), "category", order,
+                          "cat_rank").select("category", "cat_rank", "product_id",
+                                             "product_name", "price", "rating")
     bought = purchases.select("user_id", "product_id", "category")
     slots = (bought.filter(F.col("category").isNotNull())
              .groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("b"))
