@@ -48,8 +48,7 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 10
     """Quintile scores 1-5 per metric and their sum.
 
     Edges are the minimum, the 20/40/60/80th percentiles and the maximum over
-    all buyers; exact edges come from a distributed sort, so no single task
-    holds every value. A value scores 1 plus the number
+    all buyers; no single task holds every buyer's value. A value scores 1 plus the number
     of inner edges strictly below it (recency is reversed: 6 minus that). If
     any two edges of a metric coincide, every buyer scores 3 on it.
     ``approximate=True`` uses sketch percentiles for very large buyer bases.
@@ -59,9 +58,18 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 10
             quantile_edges(m, approximate=True, accuracy=accuracy).alias(m) for m in METRICS])))
         edges = {m: sketch.getField(m) for m in METRICS}
     else:
+        # Recency and frequency are whole numbers with few distinct values
+        # (at most the days in the data's span, and at most sqrt(2 * orders)
+        # since d distinct order counts need 1 + 2 + ... + d orders), so
+        # Spark's exact percentile, which merges value counts in one task,
+        # stays small. Spend can take a distinct value per buyer, so its
+        # edges come from a distributed sort instead.
+        counted = scalar(metrics.agg(F.struct(*[
+            quantile_edges(m).alias(m) for m in ("recency", "frequency")])))
+        edges = {m: counted.getField(m) for m in ("recency", "frequency")}
         metrics.persist()
         try:
-            edges = {m: exact_edges(metrics, m) for m in METRICS}
+            edges["monetary"] = exact_edges(metrics, "monetary")
         finally:
             metrics.unpersist()
     r = F.lit(6) - quintile_score("recency", edges["recency"])
