@@ -72,6 +72,18 @@ def feature_stages(terms: list[str], idf: list[float]) -> list:
     return [counts, scaled, Normalizer(inputCol="tfidf", outputCol="features", p=2.0)]
 
 
+def _iteration_layout(train: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
+    """Lay out the training vectors for hundreds of optimiser passes: each
+    pass is one Spark job, so a small training set is gathered into fewer
+    partitions (one shuffle of the vectors, the text work upstream keeps
+    its parallelism), while a large one keeps about ``rows_per_partition``
+    rows per partition."""
+    target = max(1, -(-rows // rows_per_partition))
+    if target < train.rdd.getNumPartitions():
+        return train.repartition(target)
+    return train
+
+
 def _accuracy(scored: DataFrame) -> dict:
     row = holdout_accuracy(scored).first()
     return {"test_rows": int(row["test_rows"]), "accuracy": row["accuracy"],
@@ -92,11 +104,12 @@ def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
     terms = [r["term"] for r in vocab]
     idf = [float(r["idf"]) for r in vocab]
     features = PipelineModel(stages=feature_stages(terms, idf))
-    train = (features.transform(labelled.filter(~F.col("is_test")))
-             .select("features", "label").persist())
+    train = features.transform(labelled.filter(~F.col("is_test"))).select("features", "label")
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no labelled training reviews")
+    train = _iteration_layout(train, n_train).persist()
+    train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (c * n_train), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, family="binomial")
