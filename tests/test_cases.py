@@ -313,3 +313,27 @@ def test_number_rows_is_a_distributed_row_number(spark):
     slow = {(r.k, r.rank) for r in df.withColumn("rank", F.row_number().over(
         Window.orderBy(*order))).collect()}
     assert fast == slow
+
+
+def test_clean_text_laws_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("abcXYZ éÉ'-!?.,09\t\n  ") + ["the", "not", "dont"])
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(st.lists(alphabet, max_size=12).map("".join), min_size=20, max_size=20))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        once = [r.c for r in df.select(clean_text("t").alias("c")).collect()]
+        upper = [r.c for r in spark.createDataFrame([(t.upper(),) for t in texts], "t string")
+                 .select(clean_text("t").alias("c")).collect()]
+        again = [r.c for r in spark.createDataFrame([(c,) for c in once], "t string")
+                 .select(clean_text("t").alias("c")).collect()]
+        for c in once:
+            assert c == c.strip() and "  " not in c
+            assert set(c) <= set("abcdefghijklmnopqrstuvwxyz ")
+        assert again == once
+        assert upper == once
+
+    check()
