@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC wall clock, adaptive
-# execution (partition coalescing, skew-join splitting, runtime broadcast).
+# execution (partition coalescing, skew-join splitting, runtime broadcast),
+# and removal of checkpoint files once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
