@@ -43,8 +43,18 @@ def start_review_analysis(spark: SparkSession, source: str, model: SentimentMode
     return writer.start()
 
 
+ANALYSIS_SCHEMA = ("review_id string, sentiment string, confidence_pct double, "
+                   "aspects map<string,string>, complaints array<string>, "
+                   "top_terms array<struct<term:string,value:double>>")
+
+
 def read_review_analysis(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The output table: every analysed row, without the batch column."""
+    """The output table: every analysed row, without the batch column; empty
+    when no batch has been written yet."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(output_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], ANALYSIS_SCHEMA)
     return spark.read.parquet(output_dir).drop("batch_id")
 
 

@@ -163,3 +163,9 @@ def test_analysis_matches_standalone_reports(spark, text_model, tables):
              .join(analysis.select("review_id", "sentiment").distinct(), "review_id"))
     mismatched = pairs.filter((F.col("predicted_sentiment") == 1) != (F.col("sentiment") == "Positive"))
     assert mismatched.count() == 0
+
+
+def test_stream_output_is_empty_before_any_batch(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-"), "never-written")
+    df = read_review_analysis(spark, out)
+    assert df.count() == 0 and "top_terms" in df.columns
