@@ -81,6 +81,7 @@ def test_empty_inputs_do_not_raise(spark):
 
 
 def test_missing_required_column_is_an_error(spark):
+    # A made-up orders table that lacks most columns.
     df = spark.createDataFrame([("o1", "u1")], "order_id string, user_id string")
     with pytest.raises(MissingColumnError):
         conform(df, S.ORDERS)

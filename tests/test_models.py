@@ -92,6 +92,7 @@ def test_churn_forest(spark, text_model, tables):
 
 
 def test_churn_forest_with_one_class(spark):
+    # Made-up orders, all on one day, so no buyer has churned.
     rows = [B.order(f"o{i}", f"u{i}", "2024-01-01T00:00:00") for i in range(30)]
     features = churn.churn_features(
         B.orders(spark, rows),
