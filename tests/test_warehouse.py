@@ -115,3 +115,12 @@ def test_approximate_clv_cap_is_within_rank_band(spark, sf_mid):
     assert len(caps) <= 1
     for cap in caps:
         assert lo <= cap <= hi
+
+
+def test_command_line_lists_and_runs_reports(spark, sf_small, capsys):
+    from basketlens.__main__ import main, report_names
+    names = report_names()
+    assert "rfm_segments" in names and "warehouse_build" in names
+    assert main(["report", "segment_counts", sf_small]) == 0
+    out = capsys.readouterr().out
+    assert "VIP" in out and "Lost" in out
