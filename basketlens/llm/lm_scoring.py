@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from basketlens.llm.common import bitmap, maybe_in, read_table, settled
 from basketlens.llm.shingles import mix, word_hashes
 
-WORD_BITS = 17
+WORD_BITS = 20
 PAIR_BITS = 20
 PRIOR_WORDS = 100.0
 MIN_WORDS = 5
+MIN_SHARE = 2e-6
 
 
 def _slots(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +102,14 @@ def score_texts(docs: DataFrame, target: BigramModel, background: BigramModel, k
 def train_models(docs: DataFrame, wanted: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[BigramModel, BigramModel]:
     """The model of the documents whose key is in ``wanted`` and that of all.
 
-    Their vocabulary is the words that occur ``MIN_WORDS`` times or more in both.
+    Their vocabulary is the words that make up ``MIN_SHARE`` of the words of both,
+    and occur ``MIN_WORDS`` times or more.
     """
     wanted = settled(wanted.select(F.col(key)).where(F.col(key).isNotNull()).distinct())
     texts = docs.select(key, F.col(text).alias("text"))
     target = maybe_in(texts, key, bitmap(wanted, key)).join(wanted, key, "left_semi")
     wanted_counts, all_counts = _counts(target.select("text")), _counts(texts.select("text"))
-    known = np.minimum(wanted_counts[0], all_counts[0]) >= MIN_WORDS
+    known = np.logical_and(*[n >= max(MIN_WORDS, MIN_SHARE * n.sum()) for n, _ in (wanted_counts, all_counts)])
     return BigramModel(*wanted_counts, known), BigramModel(*all_counts, known)
 
 
