@@ -8,7 +8,8 @@ wanted kind's model predicts its words better than the background model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,77 +20,81 @@ from basketlens.llm.common import bitmap, maybe_in, read_table, settled
 from basketlens.llm.shingles import mix, word_hashes
 
 WORD_BITS = 20
-PAIR_BITS = 20
+PAIR_BITS = 22
 PRIOR_WORDS = 100.0
 MIN_WORDS = 5
 MIN_SHARE = 2e-6
 
 
-def _slots(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary slot of each word, and slot of each word with the one before
-    it; the first word follows a start mark."""
-    words = word_hashes(text)
-    before = np.concatenate([np.zeros(1, dtype=np.uint64), words[:-1]]) if len(words) else words
-    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
-    return ((words >> np.uint64(64 - WORD_BITS)).astype(np.int64), (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64))
+def _words(text: str | None) -> np.ndarray:
+    """The hash slot of each word, from 1."""
+    return (word_hashes(text) >> np.uint64(64 - WORD_BITS)).astype(np.int64) + 1
 
 
-def _counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word slot and pair slot occurs in all texts. The result
-    has a fixed size; tasks send only the slots that they met."""
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """The slot of each word with the one before it; the first follows a start mark."""
+    before = np.concatenate([[-1], words[:-1]]).astype(np.uint64)
+    return (mix(before * np.uint64(0x9E3779B97F4A7C15) + words.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+
+def _counts(texts: DataFrame, size: int, slots: Callable[[str | None], np.ndarray]) -> np.ndarray:
+    """How often each of ``size`` slots occurs in all texts. Tasks send only the
+    slots that they met, and the result has a fixed size."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS), dtype=np.int64)
+        total = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
-                words, pairs = _slots(text)
-                np.add.at(total, words, 1)
-                np.add.at(total, pairs + (1 << WORD_BITS), 1)
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots.astype(np.int32), "n": total[slots]})
+                np.add.at(total, slots(text), 1)
+        met = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": met.astype(np.int32), "n": total[met]})
 
     found = texts.mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS))
+    table = np.zeros(size)
     table[found["slot"].to_numpy(dtype=np.int64)] = found["n"]
-    return table[:1 << WORD_BITS], table[1 << WORD_BITS:]
+    return table
 
 
-class BigramModel:
-    """Word probabilities given the word before, smoothed with those of single words.
+@dataclass
+class ModelPair:
+    """Bigram models of the wanted kind and of the background, in this order.
 
-    ``known`` marks the vocabulary that the compared models share; all other
-    words are one unknown word. A pair's first occurrence is not counted, or a
-    model would predict best what it read only once, in the text it scores.
+    Words that are not ``known`` are one unknown word, slot 0, in both. The
+    larger model's counts are scaled down to the size of the smaller one, so
+    that both lean on single words to the same degree.
     """
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, known: np.ndarray):
-        total, unknown = words.sum() + known.sum() + 1, words[~known].sum() + 1
-        self.single = (np.where(known, words + 1, unknown) / total).astype(np.float32)
-        self.words = np.where(known, words, 0).astype(np.float32)
-        self.pairs = np.maximum(pairs - 1, 0).astype(np.float32)
-        self.known = known
-
-    def losses(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word of a text."""
-        before = np.concatenate([[0.0], self.words[words[:-1]]])
-        shared = np.where(self.known[words], np.minimum(self.pairs[pairs], before), 0.0)
-        return -np.log((shared + PRIOR_WORDS * self.single[words]) / (before + PRIOR_WORDS))
-
-
-def score_texts(docs: DataFrame, target: BigramModel, background: BigramModel, key: str = "doc_id",
-                text: str = "text") -> DataFrame:
+    known: np.ndarray
+    words: list[np.ndarray]
+    pairs: list[np.ndarray]
+
+    def losses(self, text: str | None) -> list[np.ndarray]:
+        """Negative log-probability of each word of a text under each model."""
+        words = _words(text)
+        words = np.where(self.known[words], words, 0)
+        found, size = _pairs(words) if len(words) else words, min(n.sum() for n in self.words)
+        losses = []
+        for single, pairs in zip(self.words, self.pairs):
+            scale = size / single.sum() if size else 1.0
+            before = np.concatenate([[0.0], single[words[:-1]]]) * scale
+            shared = np.minimum(pairs[found] * scale, before)
+            base = (single[words] * scale + 0.5) / (size + 0.5 * len(single))
+            losses.append(-np.log((shared + PRIOR_WORDS * base) / (before + PRIOR_WORDS)))
+        return losses
+
+
+def score_texts(docs: DataFrame, models: ModelPair, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_words, target_loss, background_loss and
     score, the mean loss difference per word (higher is closer to the target).
     A text without words, or null, has 0 words and null losses and score."""
-    shared = docs.sparkSession.sparkContext.broadcast((target, background))
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        models = shared.value
         for batch in batches:
             rows = []
             for name, body in zip(batch["doc_id"], batch["text"]):
-                words, pairs = _slots(body)
-                losses = [float(m.losses(words, pairs).mean()) for m in models] if len(words) else [None, None]
-                rows.append((name, len(words), *losses))
+                losses = shared.value.losses(body)
+                means = [float(each.mean()) if len(each) else None for each in losses]
+                rows.append((name, len(losses[0]), *means))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "target_loss", "background_loss"]).astype(
                 {"target_loss": "Float64", "background_loss": "Float64"})
 
@@ -99,8 +104,8 @@ def score_texts(docs: DataFrame, target: BigramModel, background: BigramModel, k
             .withColumn("score", F.col("background_loss") - F.col("target_loss")))
 
 
-def train_models(docs: DataFrame, wanted: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[BigramModel, BigramModel]:
-    """The model of the documents whose key is in ``wanted`` and that of all.
+def train_models(docs: DataFrame, wanted: DataFrame, key: str = "doc_id", text: str = "text") -> ModelPair:
+    """Models of the documents whose key is in ``wanted`` and of all documents.
 
     Their vocabulary is the words that make up ``MIN_SHARE`` of the words of both,
     and occur ``MIN_WORDS`` times or more.
@@ -108,13 +113,24 @@ def train_models(docs: DataFrame, wanted: DataFrame, key: str = "doc_id", text:
     wanted = settled(wanted.select(F.col(key)).where(F.col(key).isNotNull()).distinct())
     texts = docs.select(key, F.col(text).alias("text"))
     target = maybe_in(texts, key, bitmap(wanted, key)).join(wanted, key, "left_semi")
-    wanted_counts, all_counts = _counts(target.select("text")), _counts(texts.select("text"))
-    known = np.logical_and(*[n >= max(MIN_WORDS, MIN_SHARE * n.sum()) for n, _ in (wanted_counts, all_counts)])
-    return BigramModel(*wanted_counts, known), BigramModel(*all_counts, known)
+    both = [target.select("text"), texts.select("text")]
+    words = [_counts(each, (1 << WORD_BITS) + 1, _words) for each in both]
+    known = np.logical_and(*[n >= max(MIN_WORDS, MIN_SHARE * n.sum()) for n in words])
+    for n in words:
+        n[0] = n[~known].sum()
+        n[1:][~known[1:]] = 0
+
+    def pair_slots(text: str | None) -> np.ndarray:
+        found = _words(text)
+        return _pairs(np.where(shared.value[found], found, 0)) if len(found) else found
+
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    return ModelPair(known, [n.astype(np.float32) for n in words],
+                     [_counts(each, 1 << PAIR_BITS, pair_slots).astype(np.float32) for each in both])
 
 
 def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good."""
     docs = read_table(spark, source_dir, "documents")
     good = read_table(spark, source_dir, "labels").where("quality = 1")
-    return score_texts(docs, *train_models(docs, good))
+    return score_texts(docs, train_models(docs, good))
