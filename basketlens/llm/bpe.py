@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from basketlens.llm.common import read_table
 
-WORD_CACHE = 400_000
+WORD_CACHE = 1_000_000
 CHUNK_CACHE = 20_000
 GROUP_CHARS = 1_000_000
 CHUNK_MASK = np.uint64((1 << 10) - 1)
@@ -140,7 +140,7 @@ class ChunkCodec:
         self.encoder = PieceEncoder(path)
         self.tokenizer = self.encoder.tokenizer
         self.words: dict[str, tuple[int, ...]] = {}
-        self.chunks: dict[bytes, np.ndarray] = {}
+        self.chunks: dict[bytes, list[int]] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         """Make sure that ``words`` holds the ids of all given pieces."""
@@ -151,10 +151,10 @@ class ChunkCodec:
         if missing:
             self.words.update(self.encoder.encode(list(missing)))
 
-    def _ids(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, pieces)), dtype=np.int32)
+    def _ids(self, pieces: list[str]) -> list[int]:
+        return list(chain.from_iterable(map(self.words.__getitem__, pieces)))
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """Token ids of each whole text; null counts as empty."""
         for group in in_groups(texts):
             plans, fresh = [], {}
@@ -173,17 +173,18 @@ class ChunkCodec:
             self._learn(set(chain.from_iterable(chain(fresh.values(), joins))))
             coded = {digest: self._ids(pieces) for digest, pieces in fresh.items()}
             for plan in plans:
-                yield np.concatenate([self._ids(part) if number % 2 else coded[part] if part in coded
-                                      else self.chunks[part] for number, part in enumerate(plan)])
+                yield list(chain.from_iterable(
+                    self._ids(part) if number % 2 else coded[part] if part in coded else self.chunks[part]
+                    for number, part in enumerate(plan)))
             if len(self.chunks) + len(coded) > CHUNK_CACHE:
                 self.chunks.clear()
             self.chunks.update(coded)
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included."""
         if self.tokenizer.decoder is None:
-            return " ".join(map(self.encoder.strings.__getitem__, ids.tolist()))
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+            return " ".join(map(self.encoder.strings.__getitem__, ids))
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
 _CODECS: dict[str, ChunkCodec] = {}
@@ -226,7 +227,7 @@ def codec_digests(docs: DataFrame, path: str, key: str = "doc_id", text: str = "
         for batch in batches:
             coded = list(coder.encode(batch["text"]))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(ids) for ids in coded],
-                                "ids_sha256": [sha(" ".join(map(decimal.__getitem__, ids.tolist()))) for ids in coded],
+                                "ids_sha256": [sha(" ".join(map(decimal.__getitem__, ids))) for ids in coded],
                                 "decoded_sha256": [sha(coder.decode(ids)) for ids in coded]})
 
     return _typed(docs, key, text, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -78,6 +78,7 @@ class PassageIndex:
         lengths = np.array([len(text) for text in self.texts], dtype=np.int64)
         budgets = np.array([edit_budget(n) for n in lengths], dtype=np.int64)
         self.budgets, self.needed = budgets, np.maximum(lengths - GRAM + 1 - budgets * GRAM, 1)
+        self.least = int(self.needed.min()) if len(grams) else 1
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         offset = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, dtype=np.int64)])
         values = np.concatenate(grams or [np.zeros(0, dtype=np.uint64)])
@@ -91,12 +92,19 @@ class PassageIndex:
     def _regions(self, grams: np.ndarray) -> list[tuple[int, int, int]]:
         """(passage, first diagonal, last diagonal) of the bands with enough q-grams."""
         places = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
+        if len(places) < self.least:
+            return []
         slot = np.minimum(np.searchsorted(self.values, grams[places]), len(self.values) - 1)
         real = self.values[slot] == grams[places]
         places, slot = places[real], slot[real]
         times = self.count[slot]
         entry = np.repeat(self.first[slot] - np.concatenate([[0], np.cumsum(times)[:-1]]), times) + np.arange(times.sum())
-        passage, diagonal = self.owner[entry], np.repeat(places, times) - self.offset[entry]
+        passage = self.owner[entry]
+        enough = np.bincount(passage, minlength=len(self.needed)) >= self.needed
+        if not enough.any():
+            return []
+        some = enough[passage]
+        passage, diagonal = passage[some], np.repeat(places, times)[some] - self.offset[entry[some]]
         width = self.budgets[passage] + 1
         band = diagonal // width
         span = int(len(grams) + max(map(len, self.texts)) + 4)

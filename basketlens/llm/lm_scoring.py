@@ -20,7 +20,7 @@ from basketlens.llm.common import bitmap, maybe_in, read_table, settled
 from basketlens.llm.shingles import mix, word_hashes
 
 WORD_BITS = 20
-PAIR_BITS = 22
+PAIR_BITS = 20
 PRIOR_WORDS = 100.0
 MIN_WORDS = 5
 MIN_SHARE = 2e-6
@@ -48,9 +48,9 @@ def _counts(texts: DataFrame, size: int, slots: Callable[[str | None], np.ndarra
         met = np.flatnonzero(total)
         yield pd.DataFrame({"slot": met.astype(np.int32), "n": total[met]})
 
-    found = texts.mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size)
-    table[found["slot"].to_numpy(dtype=np.int64)] = found["n"]
+    table[found["slot"].to_numpy()] = found["n"].to_numpy()
     return table
 
 
