@@ -48,17 +48,17 @@ def maybe_in(df: DataFrame, key: str, members: DataFrame, bits: int = BITMAP_BIT
     Keeps every row that is a member and few others, without a shuffle of
     ``df``: only the bitmap, whose size is bounded by ``bits``, is broadcast.
     """
-    bit = _bit(F.col(key), bits)
-    columns = df.columns
-    return (df.join(F.broadcast(members), F.shiftright(bit, 6) == F.col("_word"))
-            .where(F.col("_bits").bitwiseAND(_flag(bit)) != 0).select(*columns))
+    bit = _bit(df[key], bits)
+    return (df.join(F.broadcast(members), F.shiftright(bit, 6) == members["_word"])
+            .where(members["_bits"].bitwiseAND(_flag(bit)) != 0).select(*[df[c] for c in df.columns]))
 
 
 def surely_not_in(df: DataFrame, key: str, members: DataFrame, bits: int = BITMAP_BITS) -> DataFrame:
     """The rows of ``df`` that ``maybe_in`` leaves out."""
-    bit, columns = _bit(F.col(key), bits), df.columns
-    return (df.join(F.broadcast(members), F.shiftright(bit, 6) == F.col("_word"), "left")
-            .where(F.coalesce(F.col("_bits").bitwiseAND(_flag(bit)) == 0, F.lit(True))).select(*columns))
+    bit = _bit(df[key], bits)
+    return (df.join(F.broadcast(members), F.shiftright(bit, 6) == members["_word"], "left")
+            .where(F.coalesce(members["_bits"].bitwiseAND(_flag(bit)) == 0, F.lit(True)))
+            .select(*[df[c] for c in df.columns]))
 
 
 def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
