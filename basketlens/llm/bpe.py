@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from basketlens.llm.common import read_table
 
-WORD_CACHE = 1_000_000
+WORD_CACHE = 500_000
 CHUNK_CACHE = 20_000
 GROUP_CHARS = 1_000_000
 CHUNK_MASK = np.uint64((1 << 10) - 1)

@@ -76,14 +76,15 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row: doc_id, stamp, n_shingles, node (a hash of the whole set) and keys."""
+    def row(text: str | None) -> tuple[int, int, np.ndarray]:
+        shingles = shingle_hashes(text, words)
+        node = mix(np.array([mix(shingles + np.uint64(len(shingles))).sum()], np.uint64)).astype(np.int64)
+        return len(shingles), int(node[0]), bucket_keys(shingles, percent).astype(np.int64)
+
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_hashes(text, words) for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "stamp": batch["stamp"], "n_shingles": [len(s) for s in sets],
-                "node": [int(mix(np.array([mix(s + np.uint64(len(s))).sum()], np.uint64))[0].astype(np.int64))
-                         for s in sets],
-                "keys": [bucket_keys(s, percent).astype(np.int64) for s in sets]})
+            made = pd.DataFrame([row(text) for text in batch["text"]], columns=["n_shingles", "node", "keys"])
+            yield batch[["doc_id", "stamp"]].join(made)
 
     return texts.mapInPandas(profile, "doc_id string, stamp long, n_shingles long, node long, keys array<long>")
 
