@@ -20,8 +20,8 @@ def report_names() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "source_dir"]:
+        signature = inspect.signature(fn)
+        if list(signature.parameters)[:2] == ["spark", "source_dir"] and signature.return_annotation == "DataFrame":
             names.append(name)
     return sorted(names)
 

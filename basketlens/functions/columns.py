@@ -9,7 +9,7 @@ COMPLETED = "completed"
 
 # Money is summed in fixed point so that the order rows arrive in cannot move
 # a total (and with it a quantile edge or a tie); it is returned as double.
-MONEY = "decimal(20,4)"
+MONEY = "decimal(28,6)"
 
 
 def col(c: str | Column) -> Column:
@@ -66,8 +66,3 @@ def holdout_flag(key: str | Column, seed: int = 42, test_share_hex: str = "33333
 def split_hash(key: str | Column, seed: int = 42) -> Column:
     """The eight-hex-digit prefix of ``md5('<seed>:' || key)``."""
     return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string"))), 1, 8)
-
-
-def numeric_columns(df) -> list[str]:
-    from pyspark.sql.types import NumericType
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

@@ -60,11 +60,6 @@ def with_bigrams(unigrams: str | Column) -> Column:
     return F.concat(toks, bigrams)
 
 
-def model_terms(clean: str | Column) -> Column:
-    """Unigrams then bigrams of cleaned text, as one expression."""
-    return with_bigrams(model_unigrams(clean))
-
-
 def _any_contains(lowered: Column, phrases: Sequence[str]) -> Column:
     cond = F.lit(False)
     for phrase in phrases:

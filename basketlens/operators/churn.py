@@ -148,9 +148,15 @@ def _label(df: DataFrame) -> DataFrame:
 
 def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_trees: int = 100,
                       max_depth: int = 12, max_bins: int = 128,
-                      max_memory_mb: int = 1024) -> ChurnModel:
-    """Random forest on the training users; hold-out accuracy in ``metrics``."""
-    data = _label(holdout_users(features, seed)).persist()
+                      max_memory_mb: int = 1024, partitions: int = 8) -> ChurnModel:
+    """Random forest on the training users; hold-out accuracy in ``metrics``.
+
+    Sampling depends on where a row lies, so users are first put in order in
+    ``partitions`` partitions; the same users then always give the same forest.
+    Raise ``partitions`` with the number of users.
+    """
+    data = (_label(holdout_users(features, seed)).repartition(partitions, "user_id")
+            .sortWithinPartitions("user_id").persist())
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                     maxDepth=max_depth, maxBins=max_bins, seed=seed,

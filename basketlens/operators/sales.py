@@ -7,7 +7,7 @@ rows count each time, as they do in the shop's own reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
@@ -48,10 +48,14 @@ FROM shop_orders
 """
 
 
+def _mean_amount(total: Column, n: Column) -> Column:
+    return F.try_divide(total.cast("double"), n.cast("double"))
+
+
 def average_order_value(orders: DataFrame) -> DataFrame:
     """Mean completed order amount; null when there is none."""
     return (orders.filter(is_completed())
-            .agg(F.avg(money("total_amount")).cast("double").alias("avg_order_value")))
+            .agg(_mean_amount(F.sum(money("total_amount")), F.count("total_amount")).alias("avg_order_value")))
 
 
 AVERAGE_ORDER_VALUE_SQL = """
@@ -125,7 +129,7 @@ def executive_kpis(orders: DataFrame) -> DataFrame:
         F.sum("revenue").cast("double").alias("total_revenue"),
         F.count("user_id").cast("long").alias("total_customers"),
         F.coalesce(F.sum("n_completed"), F.lit(0)).cast("long").alias("completed_orders"),
-        F.try_divide(F.sum("revenue"), F.sum("n_amounts")).cast("double").alias("avg_order_value"),
+        _mean_amount(F.sum("revenue"), F.sum("n_amounts")).alias("avg_order_value"),
         buyers.cast("long").alias("buyers"),
         repeat.cast("long").alias("repeat_customers"),
         round_half_up(safe_pct(repeat, buyers), 1).alias("repeat_pct"),

@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -72,18 +72,6 @@ def feature_stages(terms: list[str], idf: list[float]) -> list:
     return [counts, scaled, Normalizer(inputCol="tfidf", outputCol="features", p=2.0)]
 
 
-def _iteration_layout(train: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
-    """Lay out the training vectors for hundreds of optimiser passes: each
-    pass is one Spark job, so a small training set is gathered into fewer
-    partitions (one shuffle of the vectors, the text work upstream keeps
-    its parallelism), while a large one keeps about ``rows_per_partition``
-    rows per partition."""
-    target = max(1, -(-rows // rows_per_partition))
-    if target < train.rdd.getNumPartitions():
-        return train.repartition(target)
-    return train
-
-
 def _accuracy(scored: DataFrame) -> dict:
     row = holdout_accuracy(scored).first()
     return {"test_rows": int(row["test_rows"]), "accuracy": row["accuracy"],
@@ -91,24 +79,26 @@ def _accuracy(scored: DataFrame) -> dict:
 
 
 def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
-                          max_iter: int = 500, c: float = 1.0) -> SentimentModel:
+                          max_iter: int = 500, c: float = 1.0,
+                          partitions: int = 8) -> SentimentModel:
     """Fit the classifier on the training side of rating-labelled reviews.
 
     The vocabulary is fitted on all labelled reviews. The objective is the
     summed log-loss plus half the squared weights times ``1 / c``, which in
     MLlib's mean-loss form is ``regParam = 1 / (c * n_train)`` without
-    feature standardisation.
+    feature standardisation. The training vectors are kept in ``partitions``
+    partitions by review id; raise it with the number of labelled reviews.
     """
     labelled = _labelled(reviews, seed).persist()
     vocab = vocabulary_from_terms(labelled, size).orderBy("rank").select("term", "idf").collect()
     terms = [r["term"] for r in vocab]
     idf = [float(r["idf"]) for r in vocab]
     features = PipelineModel(stages=feature_stages(terms, idf))
-    train = features.transform(labelled.filter(~F.col("is_test"))).select("features", "label")
+    train = features.transform(labelled.filter(~F.col("is_test"))).select("review_id", "features", "label")
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no labelled training reviews")
-    train = _iteration_layout(train, n_train).persist()
+    train = train.repartition(partitions, "review_id").sortWithinPartitions("review_id", F.hash("features")).persist()
     train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (c * n_train), elasticNetParam=0.0,
@@ -140,12 +130,12 @@ def model_metrics(spark: SparkSession, model: SentimentModel) -> DataFrame:
 
 
 def _predict(model: SentimentModel, df: DataFrame) -> DataFrame:
-    """Adds ``predicted_sentiment`` and ``sentiment_confidence``."""
+    """Adds ``predicted_sentiment``, ``sentiment_confidence`` and ``features``."""
     scored = model.pipeline.transform(df)
     probs = vector_to_array("probability")
     return (scored.withColumn("predicted_sentiment", F.col("prediction").cast("int"))
             .withColumn("sentiment_confidence", F.array_max(probs))
-            .drop("tf", "tfidf", "features", "rawPrediction", "probability", "prediction"))
+            .drop("tf", "tfidf", "rawPrediction", "probability", "prediction"))
 
 
 def score_reviews(model: SentimentModel, reviews: DataFrame) -> DataFrame:
@@ -184,55 +174,32 @@ def review_term_attributions(model: SentimentModel, reviews: DataFrame) -> DataF
     return term_attributions(term_weights(keyed, ["review_id"], table), table)
 
 
+def _top_terms(model: SentimentModel, k: int) -> Column:
+    """The ``k`` present terms with the largest ``coef * (weight - background
+    mean)``, sign kept, from the row's own feature vector."""
+    terms, coefs, means = (F.lit(values) if values else F.array() for values in (
+        model.terms, model.coefficients, model.background_mean))
+    vector = F.unwrap_udt(F.col("features"))
+
+    def valued(index: Column, weight: Column) -> Column:
+        value = F.get(coefs, index) * (weight - F.get(means, index))
+        return F.struct((-F.abs(value)).alias("order"), F.get(terms, index).alias("term"), value.alias("value"))
+
+    ranked = F.slice(F.array_sort(F.zip_with(vector["indices"], vector["values"], valued)), 1, k)
+    return F.transform(ranked, lambda entry: F.struct(entry["term"].alias("term"), entry["value"].alias("value")))
+
+
 def analyze_reviews(model: SentimentModel, reviews: DataFrame, k: int = 8) -> DataFrame:
     """For each review row with non-blank text: class, confidence in percent,
     aspects with polarity, complaint labels and the k strongest terms.
 
-    Row-wise work (cleaning, scoring, lexicon tags) runs where the rows are
-    read. Rows are then keyed by review id and a hash of the text, so the
-    term attributions of repeated rows are computed once. After that single
-    grouping every step (term counts, norms, ranking, the final fold) stays
-    in the key's partition and reads the keyed rows once; the repeats are
-    restored at the end.
+    All of it is computed within the row, so nothing is shuffled and equal
+    texts get equal results.
     """
-    spark = reviews.sparkSession
-    keys = ["review_id", "_text_hash"]
-    carried = ["sentiment", "confidence_pct", "aspects", "complaints", "_copies"]
-    rows = (reviews.filter(~is_blank("review_text"))
-            .withColumn("_text_hash", F.xxhash64("review_text")))
-    scored = _predict(model, with_terms(rows))
-    tagged = scored.select(
-        *keys, "terms",
-        F.when(F.col("predicted_sentiment") == 1, F.lit("Positive"))
-        .otherwise(F.lit("Negative")).alias("sentiment"),
+    scored = _predict(model, with_terms(reviews.filter(~is_blank("review_text"))))
+    return scored.select(
+        "review_id",
+        F.when(F.col("predicted_sentiment") == 1, F.lit("Positive")).otherwise(F.lit("Negative")).alias("sentiment"),
         (F.col("sentiment_confidence") * F.lit(100.0)).alias("confidence_pct"),
-        aspect_map("review_text").alias("aspects"),
-        complaint_labels("review_text").alias("complaints"))
-    keyed = tagged.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in ["terms", *carried[:-1]]],
-        F.count(F.lit(1)).alias("_copies"))
-    table = F.broadcast(model.term_table(spark))
-    per_term = (keyed.select(*keys, *carried, F.explode_outer("terms").alias("term"))
-                .join(table, "term", "left")
-                .groupBy(*keys, "term")
-                .agg(*[F.first(c).alias(c) for c in carried],
-                     (F.count(F.lit(1)) * F.first("idf")).alias("raw"),
-                     F.first("coef").alias("coef"),
-                     F.first("background_mean").alias("background_mean")))
-    by_key = Window.partitionBy(*keys)
-    weight = F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(by_key))
-    valued = per_term.withColumn(
-        "value", F.col("coef") * (weight - F.col("background_mean")))
-    order = [F.col("value").isNull(), F.abs("value").desc(), F.col("term").asc()]
-    ranked = (valued.withColumn("rank", F.row_number().over(by_key.orderBy(*order)))
-              .filter(F.col("rank") <= k))
-    entry = F.when(F.col("value").isNotNull(), F.struct("rank", "term", "value"))
-    folded = ranked.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried],
-                                       F.array_sort(F.collect_list(entry)).alias("_top"))
-    top_terms = F.transform(
-        "_top", lambda s: F.struct(s["term"].alias("term"), s["value"].alias("value")))
-    return (folded
-            .select("review_id", "_copies", "sentiment", "confidence_pct", "aspects",
-                    "complaints", top_terms.alias("top_terms"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_copies", "_copy"))
+        aspect_map("review_text").alias("aspects"), complaint_labels("review_text").alias("complaints"),
+        _top_terms(model, k).alias("top_terms"))

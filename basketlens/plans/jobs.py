@@ -25,11 +25,11 @@ from basketlens.sources import schemas as S
 from basketlens.sources import source_row_counts as _source_row_counts
 from basketlens.sources import loader
 from basketlens.sources.loader import source_path
-from basketlens.sources.warehouse import register_tables
+from basketlens.sources.warehouse import WAREHOUSE_TABLES, register_warehouse, warehouse_sql
 from basketlens.streaming.review_stream import run_review_analysis
 
 # Fitted models per (Spark application, source folder), so reports in one
-# application share one fit. Fits are deterministic for a given input.
+# application share one fit until the folder's files change.
 _FITTED: dict = {}
 
 
@@ -38,7 +38,7 @@ def _tables(spark: SparkSession, source_dir: str):
 
 
 def _memo(spark: SparkSession, kind: str, source_dir: str, fit):
-    key = (spark.sparkContext.applicationId, kind, source_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, kind, scoped_dir(spark, kind, source_dir))
     if key not in _FITTED:
         _FITTED[key] = fit()
     return _FITTED[key]
@@ -61,9 +61,14 @@ def _churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, source_dir: str) -> churn.ChurnModel:
-    """The churn forest fitted on ``source_dir`` (once per application)."""
-    return _memo(spark, "churn", source_dir,
-                 lambda: churn.train_churn_model(_churn_features(spark, source_dir)))
+    """The saved churn forest of ``source_dir``, fitted and saved first if there is none."""
+    def saved() -> churn.ChurnModel:
+        store = ModelStore(spark, scoped_dir(spark, "models", source_dir))
+        if not store.has_churn():
+            store.save_churn(churn.train_churn_model(_churn_features(spark, source_dir)))
+        return store.load_churn()
+
+    return _memo(spark, "churn", source_dir, saved)
 
 
 def _predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,25 +340,28 @@ def review_analysis_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_store_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Saves both fitted models, reloads them and scores every review with the
-    reloaded classifier; ``matches_fitted`` compares with the in-memory fit."""
-    fitted = sentiment_model(spark, source_dir)
-    store = ModelStore(spark, scoped_dir(spark, "models", source_dir))
-    store.save_sentiment(fitted)
-    store.save_churn(churn_model(spark, source_dir))
-    reloaded = store.load_sentiment()
-    store.load_churn()
+    """Saves both fitted models, reloads them and scores with the copies.
+
+    One row per review and per buyer: ``model``, ``id``, the reloaded copy's
+    ``score`` and whether it equals that of the model in memory.
+    """
+    store = ModelStore(spark, scoped_dir(spark, "reloaded-models", source_dir))
+    text_model, features = sentiment_model(spark, source_dir), _churn_features(spark, source_dir)
+    forest = churn.train_churn_model(features)
+    store.save_sentiment(text_model)
+    store.save_churn(forest)
     reviews = _tables(spark, source_dir).reviews
-    fresh = sentiment.score_reviews(reloaded, reviews).select(
-        "review_id", "predicted_sentiment", "sentiment_confidence", "clean_text")
-    before = sentiment.score_reviews(fitted, reviews).select(
-        "review_id", "clean_text",
-        F.col("predicted_sentiment").alias("fitted_sentiment")).dropDuplicates(
-        ["review_id", "clean_text"])
-    return (fresh.join(before, ["review_id", "clean_text"], "left")
-            .select("review_id", "predicted_sentiment", "sentiment_confidence",
-                    (F.col("predicted_sentiment") == F.col("fitted_sentiment"))
-                    .alias("matches_fitted")))
+
+    def compared(model: str, key: str, score: str, fresh: DataFrame, fitted: DataFrame, same: list[str]) -> DataFrame:
+        before = fitted.select(*same, F.col(score).alias("fitted")).dropDuplicates(same)
+        return fresh.join(before, same, "left").select(
+            F.lit(model).alias("model"), F.col(key).alias("id"), F.col(score).alias("score"),
+            F.col(score).eqNullSafe(F.col("fitted")).alias("matches_fitted"))
+
+    texts = compared("sentiment", "review_id", "sentiment_confidence", sentiment.score_reviews(store.load_sentiment(), reviews),
+                     sentiment.score_reviews(text_model, reviews), ["review_id", "clean_text"])
+    return texts.union(compared("churn", "user_id", "churn_probability", churn.churn_predictions(store.load_churn(), features),
+                                churn.churn_predictions(forest, features), ["user_id"]))
 
 
 def review_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -526,8 +534,11 @@ ORDER BY revenue DESC NULLS LAST, p.category
 
 def warehouse_sql_report(spark: SparkSession, source_dir: str, sql: str = REPORT_SQL,
                          args: dict | None = None) -> DataFrame:
-    """Runs a report's SQL with bound parameters over the shop tables as views."""
-    register_tables(spark, {name: source_path(source_dir, name) for name in S.SOURCE_TABLES})
+    """Runs a report's SQL with bound parameters over the stored warehouse
+    tables, raw and derived; the warehouse is built first if it is absent."""
+    warehouse_dir = scoped_dir(spark, "warehouse", source_dir)
+    if len(register_warehouse(spark, warehouse_dir)) < len(WAREHOUSE_TABLES):
+        warehouse_build(spark, source_dir)
     params = args if args is not None else {
         "status": "completed", "event_type": "cart", "since": _dt.datetime(2023, 1, 1)}
-    return spark.sql(sql, args=params)
+    return warehouse_sql(spark, warehouse_dir, sql, params)

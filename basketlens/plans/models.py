@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from basketlens.operators.churn import ChurnModel
 from basketlens.operators.sentiment import SentimentModel
@@ -79,11 +78,3 @@ class ModelStore:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
-
-
-def store_metrics_frame(spark: SparkSession, metrics: dict):
-    """One-row frame of hold-out metrics."""
-    return spark.createDataFrame(
-        [tuple(metrics.get(c) for c in _META_COLUMNS)],
-        "train_rows bigint, test_rows bigint, accuracy double, majority_share double"
-    ).select(*[F.col(c) for c in _META_COLUMNS])

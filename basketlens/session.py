@@ -61,7 +61,21 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """Names, sizes and change times of the shop tables' files, as one digest."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], system.listFiles(path, True)
+    while files.hasNext():
+        file = files.next()
+        if "/shop_" in (name := file.getPath().toString()):
+            found.append(f"{name} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
+
 def scoped_dir(spark: SparkSession, kind: str, source_dir: str) -> str:
-    """A folder under the shared folder, named for ``kind`` and one source."""
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """A folder under the shared folder, named for ``kind``, one source folder
+    and the state of its files, so that changed data gets new results."""
+    state = f"{source_dir.rstrip('/')}\n{source_state(spark, source_dir)}"
+    digest = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{kind}-{digest}"

@@ -63,8 +63,3 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 }
 
 # Columns that are parsed as timestamps without zone when read from text.
-TIMESTAMP_COLUMNS = {
-    ORDERS: "order_date",
-    REVIEWS: "review_date",
-    EVENTS: "event_timestamp",
-}
