@@ -61,5 +61,3 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     REVIEWS: ("review_id", "user_id", "product_id", "rating", "review_text", "review_date"),
     EVENTS: ("event_id", "user_id", "product_id", "event_type", "event_timestamp"),
 }
-
-# Columns that are parsed as timestamps without zone when read from text.
