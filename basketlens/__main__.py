@@ -1,6 +1,6 @@
 """Command line: run the warehouse build or print one named report.
 
-    python -m basketlens build SOURCE_DIR WAREHOUSE_DIR MODEL_DIR
+    python -m basketlens build SOURCE_DIR WAREHOUSE_DIR MODEL_DIR [--format csv]
     python -m basketlens report NAME SOURCE_DIR [--rows N]
     python -m basketlens list
 """
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("source_dir")
     build.add_argument("warehouse_dir")
     build.add_argument("model_dir")
+    build.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the source files")
     report = sub.add_parser("report", help="print one named report")
     report.add_argument("name", choices=report_names())
     report.add_argument("source_dir")
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.command == "build":
         from basketlens.plans.build import build_warehouse, written_row_counts
-        result = build_warehouse(spark, args.source_dir, args.warehouse_dir, args.model_dir)
+        result = build_warehouse(spark, args.source_dir, args.warehouse_dir, args.model_dir, args.format)
         written_row_counts(spark, args.warehouse_dir).show(truncate=False)
         print("sentiment hold-out:", result.sentiment_metrics)
         print("churn hold-out:", result.churn_metrics)

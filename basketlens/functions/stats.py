@@ -8,7 +8,8 @@ join or cross product is needed to apply them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +64,20 @@ def _fixed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[None]:
+    """Keeps ``df`` cached for the block; a cache that the caller made stays."""
+    level = df.storageLevel
+    ours = not (level.useMemory or level.useDisk)
+    if ours:
+        df.persist()
+    try:
+        yield
+    finally:
+        if ours:
+            df.unpersist()
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> list:
     """Exact quantiles of non-null ``value_col``, interpolated linearly between
     closest ranks (NumPy's default): ``x[lo] + (x[hi] - x[lo]) * frac`` for

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import elapsed_days, is_completed, money, money_sum
-from basketlens.functions.stats import equal_width_histogram, exact_quantiles, ranked_top_k, scalar
+from basketlens.functions.stats import cached, equal_width_histogram, exact_quantiles, ranked_top_k, scalar
 from basketlens.operators.rfm import _hist_sql
 
 
@@ -63,11 +63,8 @@ def capped_at_quantile(df: DataFrame, value_col: str, q: float = 0.99,
     if approximate:
         cap = scalar(df.agg(F.percentile_approx(value_col, q, accuracy).cast("double")))
     else:
-        df.persist()
-        try:
+        with cached(df):
             cap = F.lit(exact_quantiles(df, value_col, [q])[0]).cast("double")
-        finally:
-            df.unpersist()
     value = F.col(value_col)
     return F.when(value.isNull(), F.lit(None).cast("double")).otherwise(F.least(value, cap))
 

@@ -7,7 +7,7 @@ whole words. They run as built-in expressions on each distinct review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions import lexicons as L
@@ -15,22 +15,24 @@ from basketlens.functions.text import complaint_labels, lexicon_polarity, mentio
 from basketlens.operators.text_features import WHITE_SPACE_CLASS, distinct_reviews
 
 
-def _texts(reviews: DataFrame) -> DataFrame:
-    return distinct_reviews(reviews.filter(F.col("review_text").isNotNull())).select(
-        "review_id", "review_text")
+def _tagged(reviews: DataFrame, **tags: Column) -> DataFrame:
+    """``review_id`` and the given tags of each distinct review. Texts are tagged
+    where they are read; only ids and tags are shuffled to drop repeats."""
+    texts = reviews.filter(F.col("review_text").isNotNull())
+    return distinct_reviews(texts.select("review_id", *[tag.alias(name) for name, tag in tags.items()]))
 
 
 def aspect_sentiment(reviews: DataFrame, aspects=L.ASPECT_TERMS) -> DataFrame:
     """``(review_id, aspect, polarity)`` per distinct review and mentioned aspect."""
-    return _texts(reviews).select(
-        "review_id", F.explode(mentioned_aspects("review_text", aspects)).alias("aspect"),
-        lexicon_polarity("review_text").alias("polarity"))
+    tagged = _tagged(reviews, aspects=mentioned_aspects("review_text", aspects),
+                     polarity=lexicon_polarity("review_text"))
+    return tagged.select("review_id", F.explode("aspects").alias("aspect"), "polarity")
 
 
 def complaint_detection(reviews: DataFrame, complaints=L.COMPLAINT_PHRASES) -> DataFrame:
     """``(review_id, complaint)`` per distinct review and applying label."""
-    return _texts(reviews).select(
-        "review_id", F.explode(complaint_labels("review_text", complaints)).alias("complaint"))
+    tagged = _tagged(reviews, complaints=complaint_labels("review_text", complaints))
+    return tagged.select("review_id", F.explode("complaints").alias("complaint"))
 
 
 def _sql_list(words) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import elapsed_days, is_completed, money, money_sum
 from basketlens.functions.stats import (
-    equal_width_histogram, exact_edges, quantile_edges, quintile_score, scalar,
+    cached, equal_width_histogram, exact_edges, quantile_edges, quintile_score, scalar,
 )
 
 SEGMENTS = ("VIP", "Loyal", "Regular", "At Risk", "Lost")
@@ -67,11 +67,8 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 10
         counted = scalar(metrics.agg(F.struct(*[
             quantile_edges(m).alias(m) for m in ("recency", "frequency")])))
         edges = {m: counted.getField(m) for m in ("recency", "frequency")}
-        metrics.persist()
-        try:
+        with cached(metrics):
             edges["monetary"] = exact_edges(metrics, "monetary")
-        finally:
-            metrics.unpersist()
     r = F.lit(6) - quintile_score("recency", edges["recency"])
     f = quintile_score("frequency", edges["frequency"])
     m = quintile_score("monetary", edges["monetary"])
