@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -67,14 +68,19 @@ class ModelPair:
     words: list[np.ndarray]
     pairs: list[np.ndarray]
 
+    @cached_property
+    def totals(self) -> list[float]:
+        """How many words each model has counted."""
+        return [n.sum() for n in self.words]
+
     def losses(self, text: str | None) -> list[np.ndarray]:
         """Negative log-probability of each word of a text under each model."""
         words = _words(text)
         words = np.where(self.known[words], words, 0)
-        found, size = _pairs(words) if len(words) else words, min(n.sum() for n in self.words)
+        found, size = _pairs(words) if len(words) else words, min(self.totals)
         losses = []
-        for single, pairs in zip(self.words, self.pairs):
-            scale = size / single.sum() if size else 1.0
+        for single, pairs, total in zip(self.words, self.pairs, self.totals):
+            scale = size / total if size else 1.0
             before = np.concatenate([[0.0], single[words[:-1]]]) * scale
             shared = np.minimum(pairs[found] * scale, before)
             base = (single[words] * scale + 0.5) / (size + 0.5 * len(single))
