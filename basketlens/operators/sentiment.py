@@ -26,8 +26,7 @@ from basketlens.functions.columns import holdout_flag, split_hash
 from basketlens.functions.stats import holdout_accuracy, ranked_top_k
 from basketlens.functions.text import aspect_map, complaint_labels, is_blank
 from basketlens.operators.text_features import (
-    LABELLED_RATINGS, distinct_reviews, sentiment_label, term_weights, vocabulary_from_terms,
-    with_terms,
+    LABELLED_RATINGS, distinct_reviews, sentiment_label, vocabulary_from_terms, with_terms,
 )
 
 BACKGROUND_ROWS = 300
@@ -167,25 +166,35 @@ def top_attributions(attributions: DataFrame, k: int = 8, keys: list[str] | None
 
 
 def review_term_attributions(model: SentimentModel, reviews: DataFrame) -> DataFrame:
-    """``(review_id, term, value)`` for each distinct review and present term."""
-    spark = reviews.sparkSession
-    keyed = with_terms(distinct_reviews(reviews).select("review_id", "review_text"))
-    table = model.term_table(spark)
-    return term_attributions(term_weights(keyed, ["review_id"], table), table)
+    """``(review_id, term, value)`` for each distinct review and present term.
 
+    Values come from the row's own feature vector, so repeats are dropped on
+    the terms' values and no text is shuffled.
+    """
+    featured = _predict(model, with_terms(reviews.select("review_id", "review_text")))
+    return (distinct_reviews(featured.select("review_id", _term_values(model).alias("values")))
+            .select("review_id", F.inline("values")))
 
-def _top_terms(model: SentimentModel, k: int) -> Column:
-    """The ``k`` present terms with the largest ``coef * (weight - background
-    mean)``, sign kept, from the row's own feature vector."""
+
+def _term_values(model: SentimentModel) -> Column:
+    """``(term, value)`` of every present term, the value being ``coef *
+    (weight - background mean)``, from the row's own feature vector."""
     terms, coefs, means = (F.lit(values) if values else F.array() for values in (
         model.terms, model.coefficients, model.background_mean))
     vector = F.unwrap_udt(F.col("features"))
 
     def valued(index: Column, weight: Column) -> Column:
         value = F.get(coefs, index) * (weight - F.get(means, index))
-        return F.struct((-F.abs(value)).alias("order"), F.get(terms, index).alias("term"), value.alias("value"))
+        return F.struct(F.get(terms, index).alias("term"), value.alias("value"))
 
-    ranked = F.slice(F.array_sort(F.zip_with(vector["indices"], vector["values"], valued)), 1, k)
+    return F.zip_with(vector["indices"], vector["values"], valued)
+
+
+def _top_terms(model: SentimentModel, k: int) -> Column:
+    """The ``k`` present terms with the largest absolute value, sign kept."""
+    ordered = F.transform(_term_values(model), lambda entry: F.struct(
+        (-F.abs(entry["value"])).alias("order"), entry["term"].alias("term"), entry["value"].alias("value")))
+    ranked = F.slice(F.array_sort(ordered), 1, k)
     return F.transform(ranked, lambda entry: F.struct(entry["term"].alias("term"), entry["value"].alias("value")))
 
 
