@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import (
     is_completed, money, money_sum, round_half_up, safe_pct,
 )
+from basketlens.functions.stats import scalar
 
 
 def total_revenue(orders: DataFrame) -> DataFrame:
@@ -162,6 +163,30 @@ SELECT
 """
 
 
+def distinct_order_kpis(orders: DataFrame) -> DataFrame:
+    """The headline KPIs with orders that were exported repeatedly counted once.
+
+    Rows with equal order_id are copies of one order. ``repeated_rows`` is how
+    many rows that leaves out; exporting a row once more changes nothing else.
+    """
+    once = (orders.groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.min(F.struct("user_id", "order_status", "total_amount")).alias("order")))
+    repeated = scalar(once.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))))
+    return (executive_kpis(once.select("order.*"))
+            .select(repeated.alias("repeated_rows"), "total_revenue", "completed_orders", "avg_order_value",
+                    "buyers", "repeat_customers", "repeat_pct", "cancellation_rate_pct"))
+
+
+DISTINCT_ORDER_KPIS_SQL = f"""
+WITH raw AS (SELECT * FROM shop_orders),
+once AS (SELECT DISTINCT ON (order_id) * FROM raw)
+SELECT (SELECT COUNT(*) FROM raw) - (SELECT COUNT(*) FROM once) AS repeated_rows,
+       total_revenue, completed_orders, avg_order_value, buyers, repeat_customers, repeat_pct, cancellation_rate_pct
+FROM ({EXECUTIVE_KPIS_SQL.replace("shop_orders", "once")})
+"""
+
+
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Completed revenue and completed rows per ``yyyy-MM`` month, ascending."""
     return (orders.filter(is_completed())

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (
-    behavior, churn, clv, health, insights, recommend, review_reports, review_rules,
+    behavior, carts, churn, clv, cohorts, health, insights, recommend, review_reports, review_rules,
+    similar_buyers,
 )
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators import sales, sentiment, text_features
@@ -26,6 +27,7 @@ from basketlens.sources import source_row_counts as _source_row_counts
 from basketlens.sources import loader
 from basketlens.sources.loader import source_path
 from basketlens.sources.warehouse import WAREHOUSE_TABLES, register_warehouse, warehouse_sql
+from basketlens.streaming.event_funnel import run_event_funnel
 from basketlens.streaming.review_stream import run_review_analysis
 
 # Fitted models per (Spark application, source folder), so reports in one
@@ -121,6 +123,14 @@ def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.executive_kpis(_tables(spark, source_dir).orders)
 
 
+def distinct_order_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.distinct_order_kpis(_tables(spark, source_dir).orders)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(_tables(spark, source_dir).orders)
+
+
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.monthly_revenue(_tables(spark, source_dir).orders)
 
@@ -239,6 +249,17 @@ def device_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return behavior.device_conversion(_tables(spark, source_dir).events)
 
 
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return carts.abandoned_carts(t.events, t.products)
+
+
+def live_event_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the raw events into the stored hourly table, then returns it."""
+    run_dir = scoped_dir(spark, "event-funnel", source_dir)
+    return run_event_funnel(spark, source_path(source_dir, S.EVENTS) + "*", f"{run_dir}/output", f"{run_dir}/checkpoint")
+
+
 # Recommendations ------------------------------------------------------------
 
 def copurchase_pairs(spark: SparkSession, source_dir: str, min_count: int = 3,
@@ -267,6 +288,12 @@ def category_recommendations(spark: SparkSession, source_dir: str, k: int = 8) -
         recommend.user_purchases(t.items, t.products, t.orders), t.products, k)
 
 
+def collaborative_recommendations(spark: SparkSession, source_dir: str, k: int = 8, n: int = 50) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return similar_buyers.collaborative_recommendations(
+        recommend.user_purchases(t.items, t.products, t.orders), t.products, k, n)
+
+
 # Review text ------------------------------------------------------------------
 
 def clean_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,6 +325,11 @@ def complaint_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_rules.complaint_detection(_tables(spark, source_dir).reviews)
 
 
+def complaint_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return review_rules.complaint_report(t.reviews, t.products)
+
+
 def sentiment_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fits the classifier, saves it to the model store, reports hold-out accuracy."""
     model = sentiment_model(spark, source_dir)
@@ -542,3 +574,20 @@ def warehouse_sql_report(spark: SparkSession, source_dir: str, sql: str = REPORT
     params = args if args is not None else {
         "status": "completed", "event_type": "cart", "since": _dt.datetime(2023, 1, 1)}
     return warehouse_sql(spark, warehouse_dir, sql, params)
+
+
+CUSTOMER_PROFILES_SQL = """
+SELECT user_id, u.email, u.city, u.signup_date, r.segment, r.rfm_score, c.clv_12m,
+       p.order_date AS last_order_date, p.churned, p.churn_probability, p.churn_risk
+FROM shop_users u
+FULL JOIN rfm_segments r USING (user_id)
+FULL JOIN customer_clv c USING (user_id)
+FULL JOIN churn_predictions p USING (user_id)
+WHERE user_id IS NOT NULL
+"""
+
+
+def customer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer known to any stored table: contact, segment,
+    lifetime value and churn risk, null where a table doesn't know them."""
+    return warehouse_sql_report(spark, source_dir, CUSTOMER_PROFILES_SQL, {})

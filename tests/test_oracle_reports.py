@@ -9,10 +9,12 @@ from __future__ import annotations
 import pytest
 
 from basketlens.operators import (
-    behavior, churn, clv, health, insights, recommend, review_rules, rfm, sales, text_features,
+    behavior, carts, churn, clv, cohorts, health, insights, recommend, review_rules, rfm, sales, similar_buyers,
+    text_features,
 )
 from basketlens.plans import jobs
 from basketlens.sources import loader
+from basketlens.streaming import event_funnel
 from tests.conftest import assert_same_rows, duck_rows
 
 PAIRS = {
@@ -71,6 +73,13 @@ PAIRS = {
     "holdout_split": (jobs.holdout_split, text_features.HOLDOUT_SPLIT_SQL),
     "aspect_sentiment": (jobs.aspect_sentiment, review_rules.ASPECT_SENTIMENT_SQL),
     "complaint_detection": (jobs.complaint_detection, review_rules.COMPLAINT_DETECTION_SQL),
+    "complaint_report": (jobs.complaint_report, review_rules.COMPLAINT_REPORT_SQL),
+    "distinct_order_kpis": (jobs.distinct_order_kpis, sales.DISTINCT_ORDER_KPIS_SQL),
+    "cohort_retention": (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    "abandoned_carts": (jobs.abandoned_carts, carts.ABANDONED_CARTS_SQL),
+    "live_event_funnel": (jobs.live_event_funnel, event_funnel.HOURLY_FUNNEL_SQL),
+    "collaborative_recommendations": (jobs.collaborative_recommendations,
+                                      similar_buyers.COLLABORATIVE_RECOMMENDATIONS_SQL),
 }
 
 
