@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -99,6 +100,26 @@ def test_near_duplicates_match_brute_force(spark, words):
     assert found == _components(rows, words)
 
 
+def test_a_link_inside_a_crowd_of_almost_similar_texts_is_found(spark):
+    base, pick, crowd = [f"w{i}" for i in range(300)], random.Random(5), []
+    while len(crowd) < 900:
+        places = set(pick.sample(range(30, 270, 6), 5))
+        if all(len(places & other) < 4 for other in crowd):
+            crowd.append(places)
+    changed = [*crowd, {6, 12, 18}, {24, 282, 288}]
+    rows = [(i, " ".join(f"{word}-{i}" if at in places else word for at, word in enumerate(base)))
+            for i, places in enumerate(changed)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if not r.kept} == {901: 900}
+
+
+def test_links_join_every_group_that_similar_sets_connect():
+    sets = [np.arange(start, start + 100) for start in (0, 5, 10, 15, 60, 200, 205, 900)]
+    groups = np.array([1, 1, 1, 4, 5, 6, 7, 8])
+    links = near_dedup.joining_links(np.arange(8), groups, sets, 80)
+    assert sorted(tuple(sorted(groups[list(link)])) for link in links) == [(1, 4), (6, 7)]
+
+
 def test_near_duplicates_of_odd_rows(docs, no_docs):
     found = near_dedup.near_duplicates(docs).collect()
     assert len(found) == docs.count()
