@@ -61,6 +61,21 @@ def surely_not_in(df: DataFrame, key: str, members: DataFrame, bits: int = BITMA
             .select(*[df[c] for c in df.columns]))
 
 
+def within(df: DataFrame, key: str, members: DataFrame, bits: int = BITMAP_BITS) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``members``.
+
+    One bitmap marks the members and another all other keys of ``df``. Only
+    rows that both match are shuffled for the exact check.
+    """
+    df = df.where(F.col(key).isNotNull())
+    members = settled(members.select(F.col(key).cast(df.schema[key].dataType)).where(F.col(key).isNotNull()).distinct())
+    marks = settled(bitmap(members, key, bits))
+    others = settled(bitmap(df.select(key).join(members, key, "left_anti"), key, bits))
+    perhaps = maybe_in(df, key, marks, bits)
+    unsure = maybe_in(perhaps, key, others, bits).join(members, key, "left_semi").select(*df.columns)
+    return surely_not_in(perhaps, key, others, bits).union(unsure)
+
+
 def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """``df`` without the rows whose ``key`` is in ``dropped``.
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import read_table, settled
+from basketlens.llm.common import read_table, within
 from basketlens.llm.shingles import mix, word_hashes
 
 WORD_BITS = 20
@@ -25,7 +25,6 @@ PAIR_BITS = 20
 PRIOR_WORDS = 100.0
 MIN_WORDS = 5
 MIN_SHARE = 2e-6
-TARGET_TEXTS = 1_000_000
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -111,22 +110,15 @@ def score_texts(docs: DataFrame, models: ModelPair, key: str = "doc_id", text: s
             .withColumn("score", F.col("background_loss") - F.col("target_loss")))
 
 
-def train_models(docs: DataFrame, wanted: DataFrame, key: str = "doc_id", text: str = "text",
-                 max_wanted: int = TARGET_TEXTS) -> ModelPair:
+def train_models(docs: DataFrame, wanted: DataFrame, key: str = "doc_id", text: str = "text") -> ModelPair:
     """Models of the documents whose key is in ``wanted`` and of all documents.
 
-    Up to about ``max_wanted`` wanted keys are all used, beyond that so many,
-    chosen by a hash of the key. The keys therefore fit in memory everywhere
-    and no text is shuffled. The background model counts every document.
+    Both count every document that they cover, and few texts are shuffled.
     Their vocabulary is the words that make up ``MIN_SHARE`` of the words of both,
     and occur ``MIN_WORDS`` times or more.
     """
-    wanted = settled(wanted.select(F.col(key)).where(F.col(key).isNotNull()).distinct())
-    limit = int(min(1.0, max_wanted / max(1, wanted.count())) * 2 ** 31)
-    chosen = wanted.where(F.pmod(F.xxhash64(key), F.lit(2 ** 31)) < limit)
     texts = docs.select(key, F.col(text).alias("text"))
-    target = texts.join(F.broadcast(chosen), key, "left_semi")
-    both = [target.select("text"), texts.select("text")]
+    both = [within(texts, key, wanted).select("text"), texts.select("text")]
     words = [_counts(each, (1 << WORD_BITS) + 1, _words) for each in both]
     known = np.logical_and(*[n >= max(MIN_WORDS, MIN_SHARE * n.sum()) for n in words])
     for n in words:

@@ -9,6 +9,7 @@ import uuid
 import pytest
 
 from basketlens.llm import chat_format, decontaminate, lm_scoring, sharding, warc
+from basketlens.llm.common import within
 from basketlens.session import shared_dir
 from tests.llm.conftest import ENGLISH, GERMAN, prose
 
@@ -51,6 +52,19 @@ def test_scores_prefer_the_wanted_kind_on_unseen_texts(spark):
     assert min(scores[i] for i in scores if i % 2) > max(scores[i] for i in scores if not i % 2)
 
 
+def test_every_wanted_text_is_counted(spark):
+    frame = spark.range(1_300_000).selectExpr("id doc_id", "'word' text")
+    models = lm_scoring.train_models(frame, frame.where("doc_id < 1200000"))
+    assert models.totals == [1_200_000, 1_300_000]
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 12])
+def test_rows_within_keys_are_exact_when_bitmaps_are_full(spark, bits):
+    frame = spark.range(1000).selectExpr("nullif(id, 0) doc_id", "id text").union(spark.range(5).selectExpr("id", "id"))
+    found = within(frame, "doc_id", spark.range(0, 1500, 3).selectExpr("cast(id as int) doc_id"), bits)
+    assert sorted(r.doc_id for r in found.collect()) == sorted([*range(3, 1000, 3), 0, 3])
+
+
 def test_scores_of_odd_rows(docs, no_docs):
     models = lm_scoring.train_models(docs, docs.where("lang = 'en'"))
     found = {r.doc_id: r for r in lm_scoring.score_texts(docs, models).collect()}
