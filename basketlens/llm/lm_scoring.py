@@ -8,6 +8,7 @@ wanted kind's model predicts its words better than the background model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,30 +18,61 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import read_table, within
+from basketlens.llm.common import read_table, settled, within
 from basketlens.llm.shingles import mix, word_hashes
 
-WORD_BITS = 20
-PAIR_BITS = 20
+LEAST_BITS = 20
+SKETCH_SIZE = 4096
 PRIOR_WORDS = 100.0
 MIN_WORDS = 5
-MIN_SHARE = 2e-6
 
 
-def _words(text: str | None) -> np.ndarray:
+def _words(text: str | None, bits: int) -> np.ndarray:
     """The hash slot of each word, from 1."""
-    return (word_hashes(text) >> np.uint64(64 - WORD_BITS)).astype(np.int64) + 1
+    return (word_hashes(text) >> np.uint64(64 - bits)).astype(np.int64) + 1
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """The slot of each word with the one before it; the first follows a start mark."""
+def _pair_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of each word with the one before it; the first follows a start mark."""
     before = np.concatenate([[-1], words[:-1]]).astype(np.uint64)
-    return (mix(before * np.uint64(0x9E3779B97F4A7C15) + words.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words.astype(np.uint64))
+
+
+def _pairs(words: np.ndarray, bits: int) -> np.ndarray:
+    """The hash slot of each word with the one before it."""
+    return (_pair_hashes(words) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _table_bits(texts: DataFrame) -> list[int]:
+    """Bits of slot numbers that give tables twice as many slots as the texts
+    have distinct words and distinct pairs of words, or more.
+
+    The distinct hashes are estimated from the smallest ``SKETCH_SIZE`` of them.
+    """
+    def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = [np.zeros(0, np.uint64)] * 2
+        for batch in batches:
+            for text in batch["text"]:
+                words = word_hashes(text)
+                for kind, hashes in enumerate([words, _pair_hashes(words)] if len(words) else []):
+                    if len(kept[kind]) == SKETCH_SIZE:
+                        hashes = hashes[hashes < kept[kind][-1]]
+                    if len(hashes):
+                        kept[kind] = np.unique(np.concatenate([kept[kind], hashes]))[:SKETCH_SIZE]
+        for kind, hashes in enumerate(kept):
+            yield pd.DataFrame({"kind": kind, "half": (hashes >> np.uint64(1)).astype(np.int64)})
+
+    found, bits = settled(texts.mapInPandas(smallest, "kind int, half long").distinct()), []
+    for kind in (0, 1):
+        halves = [row["half"] for row in found.where(F.col("kind") == kind).orderBy("half").limit(SKETCH_SIZE).collect()]
+        distinct = len(halves) if len(halves) < SKETCH_SIZE else SKETCH_SIZE * 2 ** 63 / halves[-1]
+        bits.append(max(LEAST_BITS, math.ceil(math.log2(2 * distinct + 1))))
+    return bits
 
 
 def _counts(texts: DataFrame, size: int, slots: Callable[[str | None], np.ndarray]) -> np.ndarray:
     """How often each of ``size`` slots occurs in all texts. Tasks send only the
-    slots that they met, and the result has a fixed size."""
+    slots that they met."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
@@ -75,9 +107,10 @@ class ModelPair:
 
     def losses(self, text: str | None) -> list[np.ndarray]:
         """Negative log-probability of each word of a text under each model."""
-        words = _words(text)
+        words = _words(text, (len(self.known) - 1).bit_length() - 1)
         words = np.where(self.known[words], words, 0)
-        found, size = _pairs(words) if len(words) else words, min(self.totals)
+        found = _pairs(words, len(self.pairs[0]).bit_length() - 1) if len(words) else words
+        size = min(self.totals)
         losses = []
         for single, pairs, total in zip(self.words, self.pairs, self.totals):
             scale = size / total if size else 1.0
@@ -114,24 +147,25 @@ def train_models(docs: DataFrame, wanted: DataFrame, key: str = "doc_id", text:
     """Models of the documents whose key is in ``wanted`` and of all documents.
 
     Both count every document that they cover, and few texts are shuffled.
-    Their vocabulary is the words that make up ``MIN_SHARE`` of the words of both,
-    and occur ``MIN_WORDS`` times or more.
+    Their vocabulary is the words that occur ``MIN_WORDS`` times or more in both.
+    It and the tables of counts grow with the distinct words and pairs of words.
     """
     texts = docs.select(key, F.col(text).alias("text"))
     both = [within(texts, key, wanted).select("text"), texts.select("text")]
-    words = [_counts(each, (1 << WORD_BITS) + 1, _words) for each in both]
-    known = np.logical_and(*[n >= max(MIN_WORDS, MIN_SHARE * n.sum()) for n in words])
+    word_bits, pair_bits = _table_bits(both[1])
+    words = [_counts(each, (1 << word_bits) + 1, lambda text: _words(text, word_bits)) for each in both]
+    known = np.logical_and(*[n >= MIN_WORDS for n in words])
     for n in words:
         n[0] = n[~known].sum()
         n[1:][~known[1:]] = 0
 
     def pair_slots(text: str | None) -> np.ndarray:
-        found = _words(text)
-        return _pairs(np.where(shared.value[found], found, 0)) if len(found) else found
+        found = _words(text, word_bits)
+        return _pairs(np.where(shared.value[found], found, 0), pair_bits) if len(found) else found
 
     shared = docs.sparkSession.sparkContext.broadcast(known)
     return ModelPair(known, [n.astype(np.float32) for n in words],
-                     [_counts(each, 1 << PAIR_BITS, pair_slots).astype(np.float32) for each in both])
+                     [_counts(each, 1 << pair_bits, pair_slots).astype(np.float32) for each in both])
 
 
 def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,6 +58,16 @@ def test_every_wanted_text_is_counted(spark):
     assert models.totals == [1_200_000, 1_300_000]
 
 
+def test_vocabulary_and_tables_grow_with_the_texts(spark):
+    rows = [(i, "common " * 100_000) for i in range(40)] + [(40, "rare " * 6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    models = lm_scoring.train_models(frame, frame)
+    assert sorted(models.words[0][models.known]) == [6, 4_000_000]
+    frame = spark.createDataFrame([(1, " ".join(map(str, range(700_000))))], "doc_id long, text string")
+    models = lm_scoring.train_models(frame, frame)
+    assert len(models.words[0]) > 1_400_000 and len(models.pairs[0]) > 1_400_000
+
+
 @pytest.mark.parametrize("bits", [64, 1 << 12])
 def test_rows_within_keys_are_exact_when_bitmaps_are_full(spark, bits):
     frame = spark.range(1000).selectExpr("nullif(id, 0) doc_id", "id text").union(spark.range(5).selectExpr("id", "id"))
