@@ -21,8 +21,12 @@ from basketlens.session import shared_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose language can be told; empty texts and texts without
     letters go. The model learns from the labelled documents themselves. If no
-    document is labelled, no language is known and none stays."""
-    found = language_id.identify(docs, language_id.train(docs), into="_language")
+    document is labelled, no language can be told and every text with a letter stays."""
+    model = language_id.train(docs)
+    if not model.languages:
+        has_letter = F.udf(lambda text: bool(language_id.words_of(text)), "boolean")
+        return docs.where(has_letter("text"))
+    found = language_id.identify(docs, model, into="_language")
     return found.where(F.col("_language.lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 

@@ -7,7 +7,9 @@ import hashlib
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm import chat_format, decontaminate, lm_scoring, sharding, warc
 from basketlens.llm.common import within
 from basketlens.session import shared_dir
@@ -82,6 +84,14 @@ def test_scores_of_odd_rows(docs, no_docs):
     assert lm_scoring.score_texts(no_docs, lm_scoring.train_models(no_docs, no_docs)).count() == 0
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert left.columns == docs.columns
+    assert sorted(map(str, (r.doc_id for r in left.collect()))) == sorted(
+        str(r.doc_id) for r in docs.collect() if any(c.isalpha() for c in r.text or ""))
+
+
 def test_chats_keep_only_maximal_conversations(spark):
     # Made-up chat turns; conversations 2 and 3 are earlier states or copies of 1.
     turns = [("user", "Hi"), ("assistant", "Hello"), ("user", None), (None, "<|im_end|>")]
