@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlens.llm.common import read_table
+from basketlens.llm.common import in_groups, read_table
 
 WORD_CACHE = 500_000
 CHUNK_CACHE = 20_000
-GROUP_CHARS = 1_000_000
 CHUNK_MASK = np.uint64((1 << 10) - 1)
 _WINDOW = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -57,19 +56,6 @@ def safe_pieces(text: str) -> list[str]:
     return [first, *[" " + piece for piece in rest]] if first else [" " + piece for piece in rest]
 
 
-def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts, null as empty, in lists of about ``GROUP_CHARS`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def cuts(text: str) -> list[int]:
     """Byte offsets in UTF-8 where the rolling hash ends a chunk."""
     data = text.encode("utf-8", "surrogatepass")

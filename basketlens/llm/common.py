@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.session import shared_dir
 
 BITMAP_BITS = 1 << 26
+GROUP_CHARS = 1_000_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -15,6 +18,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts, null as empty, in lists of about ``GROUP_CHARS`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once for each row."""
+    return F.transform(F.array(value), use)[0]
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read from there.
 

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from basketlens.llm.common import read_table
+from basketlens.llm.common import in_groups, read_table
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 5_000
 GRAM_SLOTS = 1 << 16
 SWITCH_PENALTY = 12.0
-WORD_CACHE = 400_000
+WORD_CACHE = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 # First code points of ranges of scripts; letters below the first are Latin.
 _SCRIPT_STARTS = np.array([
@@ -177,9 +177,13 @@ class _Labeller:
         return [self.table[np.fromiter(map(self.slot.__getitem__, words), dtype=np.int64, count=len(words))]
                 for words in texts]
 
-
     def predict(self, bodies: Iterable[str | None]) -> Iterator[tuple[str, float, list[dict]]]:
-        """Language, score and spans of each text."""
+        """Language, score and spans of each text. Only a bounded number of
+        characters is split into words and scored at a time."""
+        for group in in_groups(bodies):
+            yield from self._predict_group(group)
+
+    def _predict_group(self, bodies: list[str]) -> Iterator[tuple[str, float, list[dict]]]:
         names = self.model.languages
         scores = self.scores([words_of(body) if names else [] for body in bodies])
         for labels, each in zip(label_words(scores), scores):

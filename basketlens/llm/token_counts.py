@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.bpe import PieceEncoder, in_groups, safe_pieces, tokenizer_path
-from basketlens.llm.common import read_table
+from basketlens.llm.bpe import PieceEncoder, safe_pieces, tokenizer_path
+from basketlens.llm.common import in_groups, read_table
 
 PIECE_CACHE = 600_000
 TOKEN_LIMIT = 512

@@ -28,6 +28,8 @@ RECORD_END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _HEX5, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _ID = re.compile(rb"^<urn:page:(.*)>$", re.S)
+# No file is longer than 18 digits can say, so a longer number is no length.
+_LENGTH = re.compile(rb"0*[0-9]{1,18}")
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -84,7 +86,11 @@ def _headers(piece: bytes) -> tuple[dict[bytes, bytes], int]:
     end = piece.find(b"\r\n\r\n")
     fields = dict(line.partition(b":")[::2] for line in piece[:max(end, 0)].split(b"\r\n"))
     fields = {name.strip().lower(): value.strip() for name, value in fields.items()}
-    return fields, end + 4 if end >= 0 and fields.get(b"content-length", b"").isdigit() else -1
+    return fields, end + 4 if end >= 0 and _LENGTH.fullmatch(fields.get(b"content-length", b"")) else -1
+
+
+def _length(fields: dict[bytes, bytes]) -> int:
+    return int(fields[b"content-length"].lstrip(b"0") or b"0")
 
 
 def _page(fields: dict[bytes, bytes], name: bytes) -> str | None:
@@ -95,7 +101,7 @@ def _page(fields: dict[bytes, bytes], name: bytes) -> str | None:
 def _parsed(piece: bytes) -> dict:
     """What a whole record says: ids, type, target and payload."""
     fields, start = _headers(piece)
-    block = piece[start:start + int(fields[b"content-length"])]
+    block = piece[start:start + _length(fields)]
     payload = block[block.find(b"\r\n\r\n") + 4:] if fields.get(b"content-type", b"").startswith(b"application/http") else block
     return {"page_id": _page(fields, b"warc-record-id"), "refers_to": _page(fields, b"warc-refers-to"),
             "record_type": fields.get(b"warc-type", b"").decode("ascii", "replace"),
@@ -131,7 +137,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for file, split, at, piece in _located(batch, state):
             fields, block = _headers(piece)
-            jump = at + len(MARK) + block + int(fields[b"content-length"]) + len(RECORD_END) if block >= 0 else None
+            jump = at + len(MARK) + block + _length(fields) + len(RECORD_END) if block >= 0 else None
             whole = jump == at + len(MARK) + len(piece)
             rows.append({"file": file, "split": split, "at": at, "size": len(piece) + len(MARK), "jump": jump,
                          "whole": whole, **(_parsed(piece) if whole else {})})

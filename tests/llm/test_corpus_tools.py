@@ -26,8 +26,9 @@ def small_splits(spark):
 def test_archive_round_trip(spark, small_splits):
     # Made-up pages that quote archive records, to mislead a reader that looks for marks only.
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:7>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
-    bodies = [None, "", "abc", quoted, quoted * 3 + "x", "WARC/1.1\r\n", "WARC/1.1\r\nContent-Length: 99999\r\n\r\n", "é" * 500]
-    rows = [(i, None if i % 5 == 0 else f"http://a.example/{i} x", bodies[i % 8] if i % 3 else f"page {i}") for i in range(60)]
+    bodies = [None, "", "abc", quoted, quoted * 3 + "x", "WARC/1.1\r\n", "WARC/1.1\r\nContent-Length: 99999\r\n\r\n", "é" * 500,
+              *["WARC/1.1\r\nContent-Length: " + "9" * digits + "\r\n\r\n" for digits in (18, 20, 5000)]]
+    rows = [(i, None if i % 5 == 0 else f"http://a.example/{i} x", bodies[i % 11] if i % 3 else f"page {i}") for i in range(60)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, digest string")
     found = {r.page_id: tuple(r) for r in warc.archive_report(pages, f"{shared_dir(spark)}/{uuid.uuid4().hex}").collect()}
     first: dict = {}
