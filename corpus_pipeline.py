@@ -24,10 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     document is labelled, no language can be told and every text with a letter stays."""
     model = language_id.train(docs)
     if not model.languages:
-        has_letter = F.udf(lambda text: bool(language_id.words_of(text)), "boolean")
-        return docs.where(has_letter("text"))
-    found = language_id.identify(docs, model, into="_language")
-    return found.where(F.col("_language.lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs.select(F.struct("*").alias("row")), model, text="row.text")
+    return found.where(F.col("language.lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

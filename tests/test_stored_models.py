@@ -43,11 +43,11 @@ def test_equal_texts_get_equal_analyses_without_a_shuffle(spark, sf_small):
 
 def test_changed_files_get_a_new_fit(spark, sf_small, tmp_path):
     for name in ("shop_orders", "shop_reviews"):
-        shutil.copy(f"{sf_small}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf_small}/{name}.parquet", tmp_path / f"{name}.parquet")
     from basketlens.session import scoped_dir
     before = scoped_dir(spark, "models", str(tmp_path))
     assert before == scoped_dir(spark, "models", str(tmp_path))
-    shutil.copy(f"{sf_small}/shop_orders.parquet", tmp_path / "shop_reviews.parquet")
+    shutil.copyfile(f"{sf_small}/shop_orders.parquet", tmp_path / "shop_reviews.parquet")
     assert before != scoped_dir(spark, "models", str(tmp_path))
 
 
