@@ -144,17 +144,30 @@ def exact_edges(df: DataFrame, value_col: str, probs: Sequence[float] = EDGE_PRO
     return F.array(*[F.lit(v).cast("double") for v in exact_quantiles(df, value_col, probs)])
 
 
-def quintile_score(value: str | Column, edges: Column) -> Column:
-    """1 + the number of the four inner edges strictly below ``value``; 3 for
-    every row when any two of the six edges coincide."""
+def quintile_score(value: str | Column, edges: Column, on_ties: str = "collapse") -> Column:
+    """1 + the number of the four inner edges strictly below ``value``. When any two
+    of the six edges coincide, every row gets 3, or its count with ``on_ties="keep"``."""
+    if on_ties not in ("collapse", "keep"):
+        raise ValueError(f"on_ties must be 'collapse' or 'keep', not {on_ties!r}")
     v = col(value).cast("double")
     count = F.lit(1)
     for i in range(2, 6):
         count = count + F.when(F.element_at(edges, i) < v, 1).otherwise(0)
+    if on_ties == "keep":
+        return count.cast("int")
     collapsed = F.size(F.array_distinct(edges)) < F.size(edges)
     return F.when(collapsed, F.lit(3)).otherwise(count).cast("int")
 
 
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_partitions(rows: int, least: int = 8) -> int:
+    """Partitions for a model fit, from the number of rows alone, so that equal data
+    is laid out alike on every cluster."""
+    return max(least, -(-rows // ROWS_PER_FIT_PARTITION))
+
+
 def minmax_score(df: DataFrame, value_col: str, eps: float = 1e-9) -> Column:
     """``(x - min) / (max - min + eps) * 100`` clipped to 0-100, over ``df``."""
     bounds = scalar(df.agg(F.struct(F.min(value_col).alias("lo"),

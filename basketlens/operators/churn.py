@@ -15,12 +15,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import elapsed_days, holdout_flag, money, money_sum
 from basketlens.functions.stats import (
-    equal_width_histogram, holdout_accuracy, ranked_top_k, scalar,
+    equal_width_histogram, fit_partitions, holdout_accuracy, ranked_top_k, scalar,
 )
 
 FEATURES = (
@@ -44,9 +44,9 @@ def _order_aggregates() -> list:
     ]
 
 
-def _labelled_orders(orders: DataFrame, days: int) -> DataFrame:
+def _labelled_orders(orders: DataFrame, days: int, as_of: Column | None = None) -> DataFrame:
     """Labels and order features per buyer from one grouping of orders."""
-    snapshot = scalar(orders.agg(F.max("order_date")))
+    snapshot = scalar(orders.agg(F.max("order_date"))) if as_of is None else as_of
     per_user = (orders.filter(F.col("user_id").isNotNull())
                 .groupBy("user_id").agg(*_order_aggregates()))
     since = elapsed_days("order_date", snapshot).cast("long")
@@ -116,13 +116,14 @@ FEATURE_COLUMNS = ("user_id", "order_date", "churned") + FEATURES
 
 
 def churn_features(orders: DataFrame, scored_reviews: DataFrame, events: DataFrame,
-                   days: int = CHURN_DAYS) -> DataFrame:
-    """One row per buyer: label and the 13 features, gaps filled with 0.
+                   days: int = CHURN_DAYS, as_of: Column | None = None) -> DataFrame:
+    """One row per buyer: label and the 13 features, gaps filled with 0. Days count
+    to ``as_of``, by default the latest order.
 
     Each input is reduced to one row per user before the left joins, so the
     joins are one-to-one and co-partitioned on ``user_id``.
     """
-    joined = (_labelled_orders(orders, days)
+    joined = (_labelled_orders(orders, days, as_of)
               .join(user_review_features(scored_reviews), "user_id", "left")
               .join(user_event_features(events), "user_id", "left"))
     filled = joined.fillna(0, subset=list(FEATURES))
@@ -148,15 +149,16 @@ def _label(df: DataFrame) -> DataFrame:
 
 def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_trees: int = 100,
                       max_depth: int = 12, max_bins: int = 128,
-                      max_memory_mb: int = 1024, partitions: int = 8) -> ChurnModel:
+                      max_memory_mb: int = 1024, hold_out: bool = True) -> ChurnModel:
     """Random forest on the training users; hold-out accuracy in ``metrics``.
 
     Sampling depends on where a row lies, so users are first put in order in
-    ``partitions`` partitions; the same users then always give the same forest.
-    Raise ``partitions`` with the number of users.
+    partitions whose number follows from that of the users; the same users then
+    always give the same forest. Without ``hold_out`` all users are for training.
     """
-    data = (_label(holdout_users(features, seed)).repartition(partitions, "user_id")
-            .sortWithinPartitions("user_id").persist())
+    users = holdout_users(features, seed) if hold_out else features.withColumn("is_test", F.lit(False))
+    users = _label(users).persist()
+    data = (users.repartition(fit_partitions(users.count()), "user_id").sortWithinPartitions("user_id").persist())
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                     maxDepth=max_depth, maxBins=max_bins, seed=seed,
@@ -167,6 +169,7 @@ def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_tr
     row = holdout_accuracy(test).first()
     train_rows = train.count()
     data.unpersist()
+    users.unpersist()
     metrics = {"train_rows": int(train_rows), "test_rows": int(row["test_rows"]),
                "accuracy": row["accuracy"], "majority_share": row["majority_share"]}
     return ChurnModel(model, metrics)
@@ -179,21 +182,22 @@ def churn_model_metrics(spark: SparkSession, model: ChurnModel) -> DataFrame:
         "train_rows bigint, test_rows bigint, accuracy double, majority_share double")
 
 
-def risk_band(prob: str = "churn_probability"):
-    """(0, 0.33] Low, (0.33, 0.66] Medium, (0.66, 1] High; exactly 0 has no band."""
+def risk_band(prob: str = "churn_probability", include_zero: bool = False):
+    """(0, 0.33] Low, (0.33, 0.66] Medium, (0.66, 1] High; exactly 0 has no band,
+    or is Low with ``include_zero``."""
     p = F.col(prob)
-    return (F.when((p > 0) & (p <= 0.33), F.lit("Low"))
+    return (F.when(((p >= 0) if include_zero else (p > 0)) & (p <= 0.33), F.lit("Low"))
             .when((p > 0.33) & (p <= 0.66), F.lit("Medium"))
             .when((p > 0.66) & (p <= 1), F.lit("High")))
 
 
-def churn_predictions(model: ChurnModel, features: DataFrame) -> DataFrame:
+def churn_predictions(model: ChurnModel, features: DataFrame, include_zero: bool = False) -> DataFrame:
     """Every buyer, training users included, with churn probability and band."""
     scored = model.pipeline.transform(features)
     prob = F.element_at(vector_to_array("probability"), 2)
     return (scored.withColumn("churn_probability", prob)
             .select(*FEATURE_COLUMNS, "churn_probability")
-            .withColumn("churn_risk", risk_band()))
+            .withColumn("churn_risk", risk_band(include_zero=include_zero)))
 
 
 def churn_summary(predictions: DataFrame) -> DataFrame:

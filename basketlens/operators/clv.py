@@ -48,7 +48,13 @@ def customer_clv(orders: DataFrame, cap_quantile: float = 0.99, approximate: boo
     The exact cap interpolates between closest ranks; ``approximate=True``
     takes it from a quantile sketch (rank error ``1 / accuracy``).
     """
-    projected = clv_projection(purchase_history(orders))
+    return clv_of_history(purchase_history(orders), cap_quantile, approximate, accuracy)
+
+
+def clv_of_history(history: DataFrame, cap_quantile: float = 0.99, approximate: bool = False,
+                   accuracy: int = 100000) -> DataFrame:
+    """``customer_clv`` from the purchase history of each buyer."""
+    projected = clv_projection(history)
     clv = capped_at_quantile(projected, "clv_raw", cap_quantile, approximate, accuracy)
     return projected.select("user_id", "total_spent", "order_count", "avg_order_value",
                             "days_active", "purchase_rate", clv.alias("clv_12m"))

@@ -44,13 +44,15 @@ FROM c WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 
-def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 100000) -> DataFrame:
+def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 100000,
+               on_ties: str = "collapse") -> DataFrame:
     """Quintile scores 1-5 per metric and their sum.
 
     Edges are the minimum, the 20/40/60/80th percentiles and the maximum over
     all buyers; no single task holds every buyer's value. A value scores 1 plus the number
     of inner edges strictly below it (recency is reversed: 6 minus that). If
-    any two edges of a metric coincide, every buyer scores 3 on it.
+    any two edges of a metric coincide, every buyer scores 3 on it, unless
+    ``on_ties="keep"``, which counts the edges all the same.
     ``approximate=True`` uses sketch percentiles for very large buyer bases.
     """
     if approximate:
@@ -69,9 +71,9 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 10
         edges = {m: counted.getField(m) for m in ("recency", "frequency")}
         with cached(metrics):
             edges["monetary"] = exact_edges(metrics, "monetary")
-    r = F.lit(6) - quintile_score("recency", edges["recency"])
-    f = quintile_score("frequency", edges["frequency"])
-    m = quintile_score("monetary", edges["monetary"])
+    r = F.lit(6) - quintile_score("recency", edges["recency"], on_ties)
+    f = quintile_score("frequency", edges["frequency"], on_ties)
+    m = quintile_score("monetary", edges["monetary"], on_ties)
     return (metrics
             .withColumn("recency_score", r.cast("int"))
             .withColumn("frequency_score", f)
@@ -118,10 +120,14 @@ def segment_of(r: str = "recency_score", f: str = "frequency_score",
             .otherwise(F.lit("Lost")))
 
 
+def segments_of_metrics(metrics: DataFrame, approximate: bool = False) -> DataFrame:
+    """``metrics`` with scores and segment."""
+    return rfm_scores(metrics, approximate=approximate).withColumn("segment", segment_of())
+
+
 def rfm_segments(orders: DataFrame, approximate: bool = False) -> DataFrame:
     """Every buyer with a completed order, with metrics, scores and segment."""
-    return rfm_scores(rfm_metrics(orders), approximate=approximate).withColumn(
-        "segment", segment_of())
+    return segments_of_metrics(rfm_metrics(orders), approximate)
 
 
 RFM_SEGMENTS_SQL = f"""

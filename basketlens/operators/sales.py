@@ -245,6 +245,36 @@ GROUP BY p.category ORDER BY revenue DESC NULLS LAST, p.category
 """
 
 
+_DRILL_DOWN = {"category": "all_categories", "month": "all_months", "order_status": "all_statuses"}
+
+
+def revenue_subtotals(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Line revenue and orders by category, month and order status, with the
+    subtotals over every choice of these columns and the grand total.
+
+    The ``all_*`` columns are true where a row adds up over a column; null with
+    false means a product without category or an order without status. Lines are
+    reduced to one row per order and group before the groupings multiply them.
+    """
+    copies = (orders.groupBy("order_id", F.substring(F.col("order_date").cast("string"), 1, 7).alias("month"), "order_status")
+              .agg(F.count(F.lit(1)).alias("copies")))
+    lines = (items.join(copies, "order_id").join(products.select("product_id", "category"), "product_id")
+             .groupBy("order_id", *_DRILL_DOWN).agg(F.sum(money("item_total") * F.col("copies")).alias("revenue")))
+    return (lines.cube(*_DRILL_DOWN)
+            .agg(*[(F.grouping(column) == 1).alias(flag) for column, flag in _DRILL_DOWN.items()],
+                 F.sum("revenue").cast("double").alias("revenue"), F.count_distinct("order_id").alias("orders")))
+
+
+REVENUE_SUBTOTALS_SQL = """
+SELECT category, month, order_status, grouping(category) = 1 AS all_categories, grouping(month) = 1 AS all_months,
+       grouping(order_status) = 1 AS all_statuses, sum(item_total::DECIMAL(20,4))::DOUBLE AS revenue,
+       count(DISTINCT order_id) AS orders
+FROM (SELECT i.order_id, item_total, p.category, strftime(order_date, '%Y-%m') AS month, order_status
+      FROM shop_order_items i JOIN shop_orders o ON i.order_id = o.order_id JOIN shop_products p ON i.product_id = p.product_id)
+GROUP BY CUBE (category, month, order_status)
+"""
+
+
 def order_status_breakdown(orders: DataFrame) -> DataFrame:
     """Rows per exact status value, the null status included."""
     return orders.groupBy("order_status").agg(F.count(F.lit(1)).cast("long").alias("count"))

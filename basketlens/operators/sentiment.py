@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from basketlens.functions.columns import holdout_flag, split_hash
-from basketlens.functions.stats import holdout_accuracy, ranked_top_k
+from basketlens.functions.stats import fit_partitions, holdout_accuracy, ranked_top_k
 from basketlens.functions.text import aspect_map, complaint_labels, is_blank
 from basketlens.operators.text_features import (
     LABELLED_RATINGS, distinct_reviews, sentiment_label, vocabulary_from_terms, with_terms,
@@ -78,15 +78,14 @@ def _accuracy(scored: DataFrame) -> dict:
 
 
 def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
-                          max_iter: int = 500, c: float = 1.0,
-                          partitions: int = 8) -> SentimentModel:
+                          max_iter: int = 500, c: float = 1.0) -> SentimentModel:
     """Fit the classifier on the training side of rating-labelled reviews.
 
     The vocabulary is fitted on all labelled reviews. The objective is the
     summed log-loss plus half the squared weights times ``1 / c``, which in
     MLlib's mean-loss form is ``regParam = 1 / (c * n_train)`` without
-    feature standardisation. The training vectors are kept in ``partitions``
-    partitions by review id; raise it with the number of labelled reviews.
+    feature standardisation. The training vectors lie by review id in
+    partitions whose number follows from that of the reviews.
     """
     labelled = _labelled(reviews, seed).persist()
     vocab = vocabulary_from_terms(labelled, size).orderBy("rank").select("term", "idf").collect()
@@ -97,7 +96,7 @@ def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no labelled training reviews")
-    train = train.repartition(partitions, "review_id").sortWithinPartitions("review_id", F.hash("features")).persist()
+    train = train.repartition(fit_partitions(n_train), "review_id").sortWithinPartitions("review_id", F.hash("features")).persist()
     train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (c * n_train), elasticNetParam=0.0,

@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (
-    behavior, carts, churn, clv, cohorts, health, insights, recommend, review_reports, review_rules,
-    similar_buyers,
+    behavior, carts, churn, clv, cohorts, health, insights, journeys, recommend, review_reports, review_rules,
+    similar_buyers, touchpoints,
 )
+from basketlens.operators import active_customers as active
+from basketlens.operators import churn_forecast as forecast
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators import sales, sentiment, text_features
 from basketlens.plans.build import build_warehouse, written_row_counts
 from basketlens.plans.models import ModelStore
-from basketlens.session import scoped_dir
+from basketlens.session import scoped_dir, stream_dir
 from basketlens.sources import load_shop_tables
 from basketlens.sources import schemas as S
 from basketlens.sources import source_row_counts as _source_row_counts
 from basketlens.sources import loader
 from basketlens.sources.loader import source_path
 from basketlens.sources.warehouse import WAREHOUSE_TABLES, register_warehouse, warehouse_sql
+from basketlens.streaming.cart_alerts import run_cart_alerts
 from basketlens.streaming.event_funnel import run_event_funnel
 from basketlens.streaming.review_stream import run_review_analysis
 
@@ -140,6 +143,11 @@ def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.category_revenue(t.items, t.products, t.orders)
 
 
+def revenue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return sales.revenue_subtotals(t.items, t.products, t.orders)
+
+
 def order_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.order_status_breakdown(_tables(spark, source_dir).orders)
 
@@ -256,10 +264,36 @@ def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def live_event_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the raw events into the stored hourly table, then returns it."""
-    run_dir = scoped_dir(spark, "event-funnel", source_dir)
+    run_dir = stream_dir(spark, "event-funnel", source_dir)
     return run_event_funnel(spark, source_path(source_dir, S.EVENTS) + "*", f"{run_dir}/output", f"{run_dir}/checkpoint")
 
 
+def unbought_cart_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the raw events into the stored alerts, then returns those due."""
+    run_dir = stream_dir(spark, "cart-alerts", source_dir)
+    return run_cart_alerts(spark, source_path(source_dir, S.EVENTS) + "*", f"{run_dir}/output", f"{run_dir}/checkpoint")
+
+
+def customer_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.customer_visits(_tables(spark, source_dir).events)
+
+
+def purchase_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return journeys.purchase_journeys(t.events, t.products)
+
+
+def order_touchpoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return touchpoints.order_touchpoints(t.orders, t.events)
+
+
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the daily summaries, then counts the users of each period from them."""
+    return active.run_active_customers(spark, _tables(spark, source_dir).events,
+                                       scoped_dir(spark, "daily-customers", source_dir))
+
+
 # Recommendations ------------------------------------------------------------
 
 def copurchase_pairs(spark: SparkSession, source_dir: str, min_count: int = 3,
@@ -362,11 +396,12 @@ def review_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_analysis_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the raw reviews through the saved classifier into an output
     table with a checkpoint, then returns that table."""
-    store = ModelStore(spark, scoped_dir(spark, "models", source_dir))
+    run_dir = stream_dir(spark, "review-stream", source_dir)
+    # The stream keeps its own copy, so reviews that arrive later are judged alike.
+    store = ModelStore(spark, f"{run_dir}/models")
     if not store.has_sentiment():
         store.save_sentiment(sentiment_model(spark, source_dir))
     model = store.load_sentiment()
-    run_dir = scoped_dir(spark, "review-stream", source_dir)
     source = source_path(source_dir, S.REVIEWS) + "*"
     return run_review_analysis(spark, source, model, f"{run_dir}/output", f"{run_dir}/checkpoint")
 
@@ -454,6 +489,15 @@ def churn_alert_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.churn_alert_count(_predictions(spark, source_dir))
 
 
+def churn_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fits the forecast on the past and saves it, then scores with the saved copy."""
+    t, scored = _tables(spark, source_dir), _scored(spark, source_dir)
+    store = ModelStore(spark, scoped_dir(spark, "forecast-models", source_dir))
+    if not store.has_churn() and (fitted := forecast.train_forecast(t.orders, scored, t.events)):
+        store.save_churn(fitted)
+    return forecast.churn_forecast(store.load_churn() if store.has_churn() else None, t.orders, scored, t.events)
+
+
 # Product health -----------------------------------------------------------------
 
 def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:

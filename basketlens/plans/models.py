@@ -19,6 +19,7 @@ from basketlens.operators.churn import ChurnModel
 from basketlens.operators.sentiment import SentimentModel
 
 _META_COLUMNS = ("train_rows", "test_rows", "accuracy", "majority_share")
+_META_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double, majority_share double, intercept double"
 
 
 class ModelStore:
@@ -32,8 +33,7 @@ class ModelStore:
         row = [metrics.get(c) for c in _META_COLUMNS] + [intercept]
         return self.spark.createDataFrame(
             [tuple(row)],
-            "train_rows bigint, test_rows bigint, accuracy double, majority_share double, "
-            "intercept double")
+            _META_SCHEMA)
 
     def save_sentiment(self, model: SentimentModel) -> None:
         base = f"{self.path}/sentiment"
@@ -50,7 +50,7 @@ class ModelStore:
         base = f"{self.path}/sentiment"
         pipeline = PipelineModel.load(f"{base}/pipeline")
         terms = self.spark.read.parquet(f"{base}/terms").orderBy("position").collect()
-        meta = self.spark.read.json(f"{base}/meta").first()
+        meta = self.spark.read.schema(_META_SCHEMA).json(f"{base}/meta").first()
         metrics = {c: meta[c] for c in _META_COLUMNS}
         return SentimentModel(pipeline, [r["term"] for r in terms], [r["idf"] for r in terms],
                               [r["coef"] for r in terms], float(meta["intercept"]),
@@ -63,7 +63,7 @@ class ModelStore:
 
     def load_churn(self) -> ChurnModel:
         base = f"{self.path}/churn"
-        meta = self.spark.read.json(f"{base}/meta").first()
+        meta = self.spark.read.schema(_META_SCHEMA).json(f"{base}/meta").first()
         return ChurnModel(PipelineModel.load(f"{base}/pipeline"),
                           {c: meta[c] for c in _META_COLUMNS})
 

@@ -73,6 +73,13 @@ def source_state(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
 
 
+def stream_dir(spark: SparkSession, kind: str, source_dir: str) -> str:
+    """A folder under the shared folder for a stream over one source folder. Files
+    that arrive there later belong to the same stream and continue its checkpoint."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{kind}-{digest}"
+
+
 def scoped_dir(spark: SparkSession, kind: str, source_dir: str) -> str:
     """A folder under the shared folder, named for ``kind``, one source folder
     and the state of its files, so that changed data gets new results."""

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basketlens.sources import schemas as S
 
@@ -19,11 +20,15 @@ class MissingColumnError(ValueError):
     """A source table lacks a column that the jobs need."""
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Check required columns and cast declared ones to their types."""
+def _check_columns(df: DataFrame, table: str) -> None:
     missing = [c for c in S.REQUIRED[table] if c not in df.columns]
     if missing:
         raise MissingColumnError(f"{table} lacks required column(s): {', '.join(missing)}")
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Check required columns and cast declared ones to their types."""
+    _check_columns(df, table)
     declared = {f.name: f.dataType for f in S.SCHEMAS[table].fields}
     cols = []
     for name in df.columns:
@@ -39,6 +44,33 @@ def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
+def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One raw table from CSV files with a header line, columns matched by name.
+
+    Quoted values keep line breaks, quotes, backslashes and outer spaces; an empty
+    field is null. A record with too few or too many fields, a value that doesn't fit
+    its column's type, and files whose headers differ are errors, raised when the
+    rows are read. A quoted value may hold line breaks, so each file is read by one
+    task: large exports should come as several files in one folder.
+    """
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("mode", "FAILFAST").option("enforceSchema", False).option("columnPruning", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    df = reader.csv(path)
+    _check_columns(df, table)
+    declared = {f.name: f.dataType for f in S.SCHEMAS[table].fields}
+
+    def typed(name: str) -> Column:
+        text = F.nullif(F.col(name), F.lit(""))
+        if name not in declared or declared[name] == StringType():
+            return text.alias(name)
+        value = text.try_cast(declared[name])
+        wrong = F.raise_error(F.concat(F.lit(f"{table}.{name} holds a value of another type: "), text))
+        return F.when(text.isNotNull() & value.isNull(), wrong.cast(declared[name])).otherwise(value).alias(name)
+
+    return df.select(*map(typed, df.columns))
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str,
                 fmt: str = "parquet") -> DataFrame:
     """Read one raw table from ``source_dir`` in Parquet or CSV."""
@@ -46,15 +78,19 @@ def read_source(spark: SparkSession, source_dir: str, table: str,
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        reader = spark.read.option("header", True).option("escape", '"')
-        if table == S.REVIEWS:
-            reader = reader.option("multiLine", True)
-        df = reader.csv(path)
+        return read_csv(spark, path, table)
     else:
         raise ValueError(f"unsupported source format: {fmt}")
     return conform(df, table)
 
 
+# What is left of the reviews in a CSV export: an empty text becomes null.
+TYPED_REVIEWS_SQL = """
+SELECT nullif(review_id, '') AS review_id, nullif(user_id, '') AS user_id, nullif(product_id, '') AS product_id,
+       rating, nullif(review_text, '') AS review_text, review_date FROM shop_reviews
+"""
+
+
 @dataclass
 class ShopTables:
     """The six raw tables of one shop, read lazily from one folder."""

@@ -32,17 +32,22 @@ def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(warehouse_dir, name))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end; a stopped write leaves no mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def register_tables(spark: SparkSession, paths: Mapping[str, str]) -> list[str]:
     """Register each existing Parquet path as a temporary view of its name."""
     registered = []
     for name, path in paths.items():
-        if _exists(spark, path):
+        if path_exists(spark, path):
             spark.read.parquet(path).createOrReplaceTempView(name)
             registered.append(name)
     return registered
@@ -50,8 +55,9 @@ def register_tables(spark: SparkSession, paths: Mapping[str, str]) -> list[str]:
 
 def register_warehouse(spark: SparkSession, warehouse_dir: str,
                        names: Iterable[str] = WAREHOUSE_TABLES) -> list[str]:
-    """Register the warehouse tables present in ``warehouse_dir`` as views."""
-    return register_tables(spark, {n: table_path(warehouse_dir, n) for n in names})
+    """Register the finished tables in ``warehouse_dir`` as views."""
+    paths = {n: table_path(warehouse_dir, n) for n in names}
+    return register_tables(spark, {n: path for n, path in paths.items() if is_complete(spark, path)})
 
 
 def warehouse_sql(spark: SparkSession, warehouse_dir: str, sql: str,

@@ -23,9 +23,11 @@ _COUNTS = [f"{stage}s" for stage in FUNNEL_STAGES]
 
 def hourly_funnel(events: DataFrame) -> DataFrame:
     """Funnel events per hour and type; hours without any have no row."""
-    kind = F.col("event_type")
+    kind, at = F.col("event_type"), F.col("event_timestamp")
+    # Put together from its parts, because cutting a time to the hour goes through the session's zone.
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
     return (events.filter(kind.isin(*FUNNEL_STAGES))
-            .groupBy(F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz").alias("hour"))
+            .groupBy(hour.alias("hour"))
             .agg(*[F.count_if(kind == stage).alias(name) for stage, name in zip(FUNNEL_STAGES, _COUNTS)]))
 
 
