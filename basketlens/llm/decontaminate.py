@@ -8,6 +8,7 @@ bands of diagonals; a band with enough of them is checked by banded alignment.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,8 +120,8 @@ class PassageIndex:
         """(passage id, edits, end) of each passage that the text contains."""
         text, best = folded(text), {}
         for passage in self.short:
-            if self.texts[passage] in text:
-                best[passage] = (0, text.index(self.texts[passage]) + len(self.texts[passage]))
+            if found := re.search(rf"(?<!\w){re.escape(self.texts[passage])}(?!\w)", text):
+                best[passage] = (0, found.end())
         if len(text) >= GRAM and len(self.values):
             for passage, low, high in self._regions(_grams(text)):
                 budget, start = int(self.budgets[passage]), max(0, low - int(self.budgets[passage]))
@@ -150,7 +151,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     """One row per document and benchmark passage that it contains: doc_id,
     item_id, edits, end_char (in the text with white space folded).
 
-    Case and white space don't count. The benchmark is searched in blocks of
+    Case and white space don't count. Passages of fewer than ``GRAM`` characters
+    must stand between words. The benchmark is searched in blocks of
     bounded size, each in one pass over the documents. Null or empty texts and
     passages match nothing; repeated document rows give repeated results.
     """

@@ -122,10 +122,11 @@ def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = settled(find_copies(docs, key, text).select(F.col("doc_id").alias(key), "text_sha256", "kept"))
     marks = settled(bitmap(found.where("not kept"), key))
     kept = found.where("kept").select(F.struct(F.col(key)).alias("_key"), F.col("text_sha256").alias("_sha"))
-    perhaps = (maybe_in(docs, key, marks).withColumn("_key", F.struct(F.col(key)))
-               .withColumn("_sha", F.sha2(normalised(F.col(text)).cast("binary"), 256))
+    perhaps = (maybe_in(docs, key, marks)
+               .select(F.struct("*").alias("row"), F.struct(F.col(key)).alias("_key"),
+                       F.sha2(normalised(F.col(text)).cast("binary"), 256).alias("_sha"))
                .join(kept, ["_key", "_sha"], "left_semi").dropDuplicates(["_key", "_sha"]))
-    return surely_not_in(docs, key, marks).union(perhaps.select(*docs.columns))
+    return surely_not_in(docs, key, marks).union(perhaps.select("row.*"))
 
 
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
