@@ -35,12 +35,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates. Rows without doc_id stay."""
     return without(docs, "doc_id", near_dedup.near_duplicates(docs).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark. Rows without doc_id stay."""
     return without(docs, "doc_id", decontaminate.find_passages(docs, read_table(spark, source_dir, "benchmark")))
 
 
