@@ -82,19 +82,23 @@ def surely_not_in(df: DataFrame, key: str, members: DataFrame, bits: int = BITMA
             .select(*[df[c] for c in df.columns]))
 
 
-def within(df: DataFrame, key: str, members: DataFrame, bits: int = BITMAP_BITS) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is in ``members``.
+def marked(df: DataFrame, key: str, members: DataFrame, name: str, bits: int = BITMAP_BITS) -> DataFrame:
+    """``df`` with a boolean column ``name``: whether its ``key`` is in ``members``.
 
     One bitmap marks the members and another all other keys of ``df``. Only
-    rows that both match are shuffled for the exact check.
+    rows that both match are shuffled for the exact check. A null is no member.
     """
-    df = df.where(F.col(key).isNotNull())
     members = settled(members.select(F.col(key).cast(df.schema[key].dataType)).where(F.col(key).isNotNull()).distinct())
-    marks = settled(bitmap(members, key, bits))
-    others = settled(bitmap(df.select(key).join(members, key, "left_anti"), key, bits))
-    perhaps = maybe_in(df, key, marks, bits)
-    unsure = maybe_in(perhaps, key, others, bits).join(members, key, "left_semi").select(*df.columns)
-    return surely_not_in(perhaps, key, others, bits).union(unsure)
+    others = df.select(key).where(F.col(key).isNotNull()).join(members, key, "left_anti")
+    bit, found, flags = _bit(F.col(key), bits), df, []
+    for number, keys in enumerate((members, others)):
+        words = settled(bitmap(keys, key, bits)).toDF(f"_word{number}", f"_bits{number}")
+        found = found.join(F.broadcast(words), F.shiftright(bit, 6) == F.col(f"_word{number}"), "left")
+        flags.append(F.coalesce(F.col(f"_bits{number}").bitwiseAND(_flag(bit)) != 0, F.lit(False)))
+    unsure = found.where(flags[0] & flags[1]).select(*df.columns)
+    checked = unsure.join(members.withColumn(name, F.lit(True)), key, "left")
+    return (found.where(~(flags[0] & flags[1])).select(*df.columns, flags[0].alias(name))
+            .union(settled(checked.select(*df.columns, F.coalesce(name, F.lit(False)).alias(name)))))
 
 
 def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:

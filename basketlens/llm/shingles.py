@@ -44,16 +44,21 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in text order."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(_FOLD), dtype=np.uint8)
+def placed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offset and a 64-bit hash of each word of a text in UTF-8."""
+    data = np.frombuffer(data.translate(_FOLD), dtype=np.uint8)
     in_word = data != 32
     starts = np.flatnonzero(in_word & ~np.concatenate([[False], in_word[:-1]])) if len(data) else np.zeros(0, int)
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
+        return starts, np.zeros(0, dtype=np.uint64)
     _POWERS.reach(len(data))
     sums = np.add.reduceat(_BYTE_VALUES[data] * _POWERS.up[:len(data)], starts)
-    return mix(sums * _POWERS.down[starts])
+    return starts, mix(sums * _POWERS.down[starts])
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One 64-bit hash per word, in text order."""
+    return placed_words((text or "").encode("utf-8", "surrogatepass"))[1]
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
