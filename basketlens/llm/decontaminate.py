@@ -47,26 +47,34 @@ def _grams(text: str) -> np.ndarray:
     return codes * _FACTORS[0]
 
 
-def edit_distance_inside(passage: str, text: str, budget: int) -> tuple[int, int]:
-    """Fewest edits that turn ``passage`` into some stretch of ``text``, and
-    where that stretch ends; above ``budget``, budget + 1 and -1.
+def banded_distance(passage: str, text: str, low: int, high: int, budget: int) -> tuple[int, int]:
+    """Fewest edits that turn ``passage`` into some stretch of ``text``, and where
+    that stretch ends; above ``budget``, budget + 1 and -1.
 
-    ``text`` is a window around the expected place, so each row of the table
-    holds only the band of diagonals under test.
+    Only alignments on the diagonals ``low`` to ``high`` count: character i of the
+    passage meets characters i + low to i + high of the text. Each row of the
+    table holds these cells alone.
     """
-    at = text.find(passage)
+    at = text.find(passage, max(low, 0), max(high + len(passage), 0))
     if at >= 0:
         return 0, at + len(passage)
-    there = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    ramp = np.arange(len(there) + 1)
-    row = np.zeros(len(there) + 1, dtype=np.int64)
+    there = np.full(len(passage) + high - low + 1, -1, dtype=np.int64)
+    codes = np.frombuffer(text[max(low, 0):max(high + len(passage), 0)].encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    there[max(-low, 0):max(-low, 0) + len(codes)] = codes
+    ramp = np.arange(high - low + 1)
+    outside = budget + 1
+    row = np.where((ramp + low >= 0) & (ramp + low <= len(text)), 0, outside)
     for number, char in enumerate(passage, 1):
-        best = np.minimum(row + 1, np.concatenate([[number], row[:-1] + (there != ord(char))]))
+        best = row + (there[number - 1:number + high - low] != ord(char))
+        best[:-1] = np.minimum(best[:-1], row[1:] + 1)
+        ends = ramp + low + number
+        best[(ends < 0) | (ends > len(text))] = outside
         row = np.minimum.accumulate(best - ramp) + ramp
         if row.min() > budget:
             return budget + 1, -1
+    row[ramp + low + len(passage) > len(text)] = outside
     end = int(row.argmin())
-    return int(row[end]), end
+    return (int(row[end]), low + end + len(passage)) if row[end] <= budget else (budget + 1, -1)
 
 
 class PassageIndex:
@@ -91,7 +99,10 @@ class PassageIndex:
         self.short = [i for i, text in enumerate(self.texts) if 0 < len(text) < GRAM]
 
     def _regions(self, grams: np.ndarray) -> list[tuple[int, int, int]]:
-        """(passage, first diagonal, last diagonal) of the bands with enough q-grams."""
+        """(passage, first diagonal, last diagonal) of the bands with enough q-grams.
+
+        Neighbouring bands overlap by half, so any alignment within the budget
+        lies wholly in one of them."""
         places = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
         if len(places) < self.least:
             return []
@@ -114,7 +125,7 @@ class PassageIndex:
         which = found // (2 * span)
         keep = shared >= self.needed[which]
         which, band = which[keep], found[keep] % (2 * span) - span
-        return [(int(p), int(b * (self.budgets[p] + 1)), int((b + 2) * (self.budgets[p] + 1))) for p, b in zip(which, band)]
+        return [(int(p), int(b * (self.budgets[p] + 1)), int((b + 2) * (self.budgets[p] + 1) - 1)) for p, b in zip(which, band)]
 
     def search(self, text: str | None) -> list[tuple[str, int, int]]:
         """(passage id, edits, end) of each passage that the text contains."""
@@ -124,11 +135,10 @@ class PassageIndex:
                 best[passage] = (0, found.end())
         if len(text) >= GRAM and len(self.values):
             for passage, low, high in self._regions(_grams(text)):
-                budget, start = int(self.budgets[passage]), max(0, low - int(self.budgets[passage]))
-                window = text[start:high + len(self.texts[passage]) + budget]
-                edits, end = edit_distance_inside(self.texts[passage], window, budget)
-                if edits <= budget and edits < best.get(passage, (budget + 1,))[0]:
-                    best[passage] = (edits, start + end)
+                budget = int(self.budgets[passage])
+                edits, end = banded_distance(self.texts[passage], text, low, high, budget)
+                if edits < best.get(passage, (budget + 1,))[0]:
+                    best[passage] = (edits, end)
         return [(self.ids[passage], edits, end) for passage, (edits, end) in sorted(best.items())]
 
 

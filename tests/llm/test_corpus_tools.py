@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
+import random
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketlens.llm import chat_format, decontaminate, lm_scoring, sharding, warc
-from basketlens.llm.common import within
+from basketlens.llm.common import marked
 from basketlens.session import shared_dir
 from tests.llm.conftest import ENGLISH, GERMAN, prose
 
@@ -50,39 +53,69 @@ def test_scores_prefer_the_wanted_kind_on_unseen_texts(spark):
     rows = [(i, prose(ENGLISH if i % 2 else GERMAN, 120, i)) for i in range(200)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     wanted = frame.where("doc_id % 2 = 1 and doc_id < 150").select("doc_id")
-    models = lm_scoring.train_models(frame.where("doc_id < 150"), wanted)
-    scores = {r.doc_id: r.score for r in lm_scoring.score_texts(frame.where("doc_id >= 150"), models).collect()}
+    found = lm_scoring.score_texts(frame, wanted, counted=F.col("doc_id") < 150).where("doc_id >= 150").collect()
+    scores = {r.doc_id: r.score for r in found}
     assert min(scores[i] for i in scores if i % 2) > max(scores[i] for i in scores if not i % 2)
 
 
-def test_every_wanted_text_is_counted(spark):
-    frame = spark.range(1_300_000).selectExpr("id doc_id", "'word' text")
-    models = lm_scoring.train_models(frame, frame.where("doc_id < 1200000"))
-    assert models.totals == [1_200_000, 1_300_000]
-
-
-def test_vocabulary_and_tables_grow_with_the_texts(spark):
-    rows = [(i, "common " * 100_000) for i in range(40)] + [(40, "rare " * 6)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
-    models = lm_scoring.train_models(frame, frame)
-    assert sorted(models.words[0][models.known]) == [6, 4_000_000]
-    frame = spark.createDataFrame([(1, " ".join(map(str, range(700_000))))], "doc_id long, text string")
-    models = lm_scoring.train_models(frame, frame)
-    assert len(models.words[0]) > 1_400_000 and len(models.pairs[0]) > 1_400_000
+def losses_by_hand(texts: dict[int, str], wanted: set[int]) -> dict[int, list[float]]:
+    """Mean loss of each text under both models, from plain counts."""
+    words = {i: text.lower().split() for i, text in texts.items()}
+    models = []
+    for members in (wanted, set(words)):
+        single, before, pairs = Counter(), Counter(), Counter()
+        for i in members:
+            single.update(words[i])
+            before.update(words[i][:-1])
+            pairs.update(zip(words[i], words[i][1:]))
+        models.append((members, single, before, pairs, single.total()))
+    least, prior, mixed, found = lm_scoring.MIN_WORDS, lm_scoring.PRIOR_WORDS, lm_scoring.BACKGROUND_SHARE, {}
+    for i, text in words.items():
+        sums = [0.0, 0.0]
+        for kind, (members, single, before, pairs, size) in enumerate(models):
+            scale, own = models[0][4] / size, i in members
+            for last, word in zip([None, *text], text):
+                context = 0 if last is None else (before[last] - own) * scale
+                pair = 0 if last is None else (pairs[last, word] - own) * scale
+                shares = [(m[1][word] - (i in m[0])) / m[4] for m in models]
+                share = shares[1] if kind else (1 - mixed) * shares[0] + mixed * shares[1]
+                known = max(models[0][1][word], models[1][1][word] * models[0][4] / models[1][4]) >= least
+                chance = (pair + prior * share if known else prior * least / models[0][4]) / (context + prior)
+                sums[kind] -= math.log(chance)
+        found[i] = [each / len(text) for each in sums]
+    return found
+
+
+@pytest.mark.parametrize(("frequent", "bucket"), [(20_000, 2_000_000), (30, 700), (1, 100)])
+def test_scores_equal_plain_counts(spark, monkeypatch, frequent, bucket):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    monkeypatch.setattr(lm_scoring, "BUCKET_WORDS", bucket)
+    texts = {i: prose(ENGLISH if i % 3 else GERMAN, 1 + i * 3, i) + f" only{i}" for i in range(60)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    wanted = frame.where("doc_id % 4 = 1")
+    expected = losses_by_hand(texts, {i for i in texts if i % 4 == 1})
+    found = lm_scoring.score_texts(frame, wanted).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert [row.target_loss, row.background_loss] == pytest.approx(expected[row.doc_id], rel=1e-5)
 
 
 @pytest.mark.parametrize("bits", [64, 1 << 12])
-def test_rows_within_keys_are_exact_when_bitmaps_are_full(spark, bits):
+def test_marked_rows_are_exact_when_bitmaps_are_full(spark, bits):
     frame = spark.range(1000).selectExpr("nullif(id, 0) doc_id", "id text").union(spark.range(5).selectExpr("id", "id"))
-    found = within(frame, "doc_id", spark.range(0, 1500, 3).selectExpr("cast(id as int) doc_id"), bits)
+    rows = marked(frame, "doc_id", spark.range(0, 1500, 3).selectExpr("cast(id as int) doc_id"), "inside", bits)
+    assert rows.count() == frame.count()
+    found = rows.where("inside")
     assert sorted(r.doc_id for r in found.collect()) == sorted([*range(3, 1000, 3), 0, 3])
 
 
 def test_scores_of_odd_rows(docs, no_docs):
-    models = lm_scoring.train_models(docs, docs.where("lang = 'en'"))
-    found = {r.doc_id: r for r in lm_scoring.score_texts(docs, models).collect()}
+    rows = lm_scoring.score_texts(docs, docs.where("lang = 'en'")).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == docs.count()
     assert [found[i].n_words for i in (20, 21, 22)] == [0, 0, 0] and found[20].score is None and found[24].n_words == 30_000
-    assert lm_scoring.score_texts(no_docs, lm_scoring.train_models(no_docs, no_docs)).count() == 0
+    assert lm_scoring.score_texts(docs, no_docs).where("score is not null").count() == docs.where(r"text rlike '\\S'").count()
+    assert lm_scoring.score_texts(no_docs, no_docs).count() == 0
 
 
 def test_texts_with_letters_stay_when_no_language_is_labelled(spark, docs):
@@ -131,3 +164,32 @@ def test_passages_are_found_with_few_edits(spark, docs, no_docs):
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_passages(frame, items).collect()}
     assert set(found) == {(1, 1), (2, 1)} and found[1, 1] == 0 and 0 < found[2, 1] <= decontaminate.edit_budget(len(passage))
     assert decontaminate.find_passages(no_docs, items).count() == decontaminate.find_passages(docs, items.limit(0)).count() == 0
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits between a passage and the stretch of the text most like it, from the full table."""
+    row = [0] * (len(text) + 1)
+    for number, char in enumerate(passage, 1):
+        last, row = row, [number]
+        for place, there in enumerate(text, 1):
+            row.append(min(last[place] + 1, row[-1] + 1, last[place - 1] + (char != there)))
+    return min(row)
+
+
+def test_passage_search_equals_the_full_table():
+    pick, hits = random.Random(8), 0
+    for case in range(400):
+        letters = "abc " if case % 2 else "abcdefghijkl "
+        passage = decontaminate.folded("".join(pick.choices(letters, k=pick.randint(8, 90))))
+        copy = list(passage)
+        for _ in range(pick.randint(0, len(passage) // 7)):
+            at = pick.randrange(len(copy) + 1)
+            copy[at:at + pick.randint(0, 1)] = pick.choices(letters, k=pick.randint(0, 1))
+        around = ["".join(pick.choices(letters, k=pick.choice([0, 3, 60]))) for _ in range(2)]
+        text = decontaminate.folded("".join([around[0], *copy, around[1]]))
+        found = decontaminate.PassageIndex([("p", passage)]).search(text)
+        edits = fewest_edits(passage, text)
+        if len(passage) >= decontaminate.GRAM:
+            assert [hit[1] for hit in found] == [edits] * (edits <= decontaminate.edit_budget(len(passage)))
+            hits += len(found)
+    assert 100 < hits < 400
