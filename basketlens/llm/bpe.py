@@ -3,11 +3,10 @@
 A rolling hash over the text's bytes cuts it into chunks at places that
 depend on nearby content only, so texts that share a passage share most of
 its chunks. Each worker encodes a chunk once and keeps the result for later
-documents. A cut may fall anywhere, and tokens next to it can be wrong; the
-join is repaired by encoding again the stretch between the nearest safe
-points on both sides, where an encoding of the whole text is known to agree
-with that of its parts: in front of a space that follows a character other
-than white space, which no token of the supported vocabularies spans.
+documents. A cut may fall anywhere, and tokens next to it can be wrong. The
+join is repaired by encoding again the stretch around it, together with the
+nearest words of both chunks. If the result doesn't agree with the chunks on
+these words, the stretch grows, at last to the whole text.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from basketlens.llm.common import in_groups, read_table
 
 WORD_CACHE = 500_000
 CHUNK_CACHE = 20_000
+JOIN_CACHE = 100_000
 CHUNK_MASK = np.uint64((1 << 10) - 1)
 _WINDOW = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -85,6 +85,24 @@ def stretches(text: str) -> list[str]:
     return [part.decode("utf-8", "surrogatepass") for part in [*parts, data[done:]]]
 
 
+def last_words(text: str, n: int) -> str:
+    """The end of a text from its n-th last safe point, or all of it."""
+    at = len(text)
+    while n and at > 0:
+        at = text.rfind(" ", 0, at)
+        n -= at > 0 and not text[at - 1].isspace()
+    return text[max(at, 0):]
+
+
+def first_words(text: str, n: int) -> str:
+    """A text up to its n-th safe point, or all of it."""
+    at = 0
+    while n and at >= 0:
+        at = text.find(" ", at + 1)
+        n -= at > 0 and not text[at - 1].isspace()
+    return text[:at] if at >= 0 else text
+
+
 class PieceEncoder:
     """Encodes safe pieces, several at a time where word marks tell them apart."""
 
@@ -127,6 +145,7 @@ class ChunkCodec:
         self.tokenizer = self.encoder.tokenizer
         self.words: dict[str, tuple[int, ...]] = {}
         self.chunks: dict[bytes, list[int]] = {}
+        self.joins: dict[tuple[str, str, str], list[int] | None] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         """Make sure that ``words`` holds the ids of all given pieces."""
@@ -140,31 +159,69 @@ class ChunkCodec:
     def _ids(self, pieces: list[str]) -> list[int]:
         return list(chain.from_iterable(map(self.words.__getitem__, pieces)))
 
+    def _agreed(self, stretches: list[tuple[str, str, str]]) -> list[list[int] | None]:
+        """The ids of each join, from encoding it between the end of one chunk and
+        the start of the next; None where these don't keep their own ids."""
+        sides = [(safe_pieces(left), safe_pieces(right)) for left, _, right in stretches]
+        self._learn(set(chain.from_iterable(chain.from_iterable(sides))))
+        found = []
+        for (left, right), coded in zip(sides, self.tokenizer.encode_batch_fast(
+                ["".join(parts) for parts in stretches], add_special_tokens=False)):
+            ids, before, after = coded.ids, self._ids(left), self._ids(right)
+            end = len(ids) - len(after)
+            agree = len(before) <= end and ids[:len(before)] == before and ids[end:] == after
+            found.append(ids[len(before):end] if agree else None)
+        return found
+
+    def _repaired(self, left: str, join: str, right: str) -> list[int] | None:
+        """The ids of a join, from a stretch that grows until both chunks agree
+        with it; None if they never do."""
+        n, stretch = 1, ("", join, "")
+        while stretch != (left, join, right):
+            n *= 4
+            stretch = last_words(left, n), join, first_words(right, n)
+            if (ids := self._agreed([stretch])[0]) is not None:
+                return ids
+        return None
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """Token ids of each whole text; null counts as empty."""
         for group in in_groups(texts):
-            plans, fresh = [], {}
+            plans, fresh, joins = [], {}, {}
             for text in group:
-                plan = []
-                for number, stretch in enumerate(stretches(text)):
-                    if number % 2:
-                        plan.append(safe_pieces(stretch))
-                        continue
-                    digest = hashlib.blake2b(stretch.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+                parts, plan = stretches(text), []
+                for core in parts[::2]:
+                    digest = hashlib.blake2b(core.encode("utf-8", "surrogatepass"), digest_size=16).digest()
                     if digest not in self.chunks and digest not in fresh:
-                        fresh[digest] = safe_pieces(stretch)
+                        fresh[digest] = safe_pieces(core)
                     plan.append(digest)
+                for left, join, right in zip(parts[::2], parts[1::2], parts[2::2]):
+                    stretch = last_words(left, 1), join, first_words(right, 1)
+                    if stretch not in self.joins and stretch not in joins:
+                        joins[stretch] = None
+                    plan.append((stretch, left, right))
                 plans.append(plan)
-            joins = (part for plan in plans for part in plan[1::2])
-            self._learn(set(chain.from_iterable(chain(fresh.values(), joins))))
+            joins = dict(zip(joins, self._agreed(list(joins)))) if joins else {}
+            self._learn(set(chain.from_iterable(fresh.values())))
             coded = {digest: self._ids(pieces) for digest, pieces in fresh.items()}
-            for plan in plans:
-                yield list(chain.from_iterable(
-                    self._ids(part) if number % 2 else coded[part] if part in coded else self.chunks[part]
-                    for number, part in enumerate(plan)))
-            if len(self.chunks) + len(coded) > CHUNK_CACHE:
-                self.chunks.clear()
-            self.chunks.update(coded)
+            for text, plan in zip(group, plans):
+                yield self._assembled(text, plan, coded, joins)
+            for kept, new, size in ((self.chunks, coded, CHUNK_CACHE), (self.joins, joins, JOIN_CACHE)):
+                if len(kept) + len(new) > size:
+                    kept.clear()
+                kept.update(new)
+
+    def _assembled(self, text: str, plan: list, coded: dict, joins: dict) -> list[int]:
+        """The ids of a text from those of its chunks and joins."""
+        n = len(plan) // 2 + 1
+        ids = list(coded[plan[0]] if plan[0] in coded else self.chunks[plan[0]])
+        for digest, (stretch, left, right) in zip(plan[1:n], plan[n:]):
+            join = joins[stretch] if stretch in joins else self.joins[stretch]
+            if join is None and (join := self._repaired(left, stretch[1], right)) is None:
+                return self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids += join
+            ids += coded[digest] if digest in coded else self.chunks[digest]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included."""

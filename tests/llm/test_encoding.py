@@ -29,6 +29,21 @@ def test_codec_equals_the_tokenizer_on_whole_texts(name):
         assert codec.decode(ids) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_joins_grow_until_both_sides_agree(monkeypatch):
+    codec, text = bpe.ChunkCodec(bpe.tokenizer_path("byte_bpe_50k.json")), prose(ENGLISH, 4000, 6)
+    expected, tried, agreed = codec.tokenizer.encode(text, add_special_tokens=False).ids, [], codec._agreed
+
+    def doubtful(stretches):
+        tried.extend(stretches)
+        return [ids if len(left) > 40 else None for (left, _, _), ids in zip(stretches, agreed(stretches))]
+
+    monkeypatch.setattr(codec, "_agreed", doubtful)
+    assert next(codec.encode([text])) == expected and max(len(left) for left, _, _ in tried) > 40
+    codec = bpe.ChunkCodec(bpe.tokenizer_path("byte_bpe_50k.json"))
+    monkeypatch.setattr(codec, "_agreed", lambda stretches: [None] * len(stretches))
+    assert next(codec.encode([text])) == expected
+
+
 def test_byte_level_round_trip():
     codec, text = bpe.ChunkCodec(bpe.tokenizer_path("byte_bpe_50k.json")), prose(GERMAN, 3000, 2) + " 中 😀\n\n x"
     assert codec.decode(next(codec.encode([text]))) == text
