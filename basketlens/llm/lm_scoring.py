@@ -43,6 +43,7 @@ MIN_WORDS = 5
 BACKGROUND_SHARE = 0.05
 FREQUENT = 20_000
 BUCKET_WORDS = 2_000_000
+SLICES = 16
 _COUNTED, _WANTED, _FIRST, _FOLLOWED, _COMMON = 1, 2, 4, 8, 16
 _LOW = np.uint64(0xFFFFFFFF)
 _SENT = np.dtype([("word", "<u4"), ("pair", "<u4"), ("text", "<u4"), ("flags", "u1")])
@@ -221,11 +222,9 @@ def _packed(text: np.ndarray, loss: np.ndarray) -> bytes:
     return shares.tobytes()
 
 
-def _settle_bucket(rows: pd.DataFrame, frequent: Frequent) -> pd.DataFrame:
-    """The losses of one bucket's occurrences, summed per text."""
-    known = rows["n_words"].notna()
-    away = rows[~known]
-    sent = np.frombuffer(b"".join(away["shares"]), _SENT)
+def _losses(sent: np.ndarray, frequent: Frequent) -> np.ndarray:
+    """The losses of occurrences, given all occurrences of the same words or,
+    for frequent words, of the same pairs."""
     flags, common = sent["flags"], sent["flags"] & _COMMON != 0
     members = _members(flags)
     _, slot = np.unique(sent["word"].astype(np.uint64) | common.astype(np.uint64) << np.uint64(32), return_inverse=True)
@@ -237,6 +236,20 @@ def _settle_bucket(rows: pd.DataFrame, frequent: Frequent) -> pd.DataFrame:
     pair = _totals(slot, members * (flags & _FIRST == 0)[:, None], int(slot.max(initial=-1)) + 1)[slot]
     loss = frequent.word_loss(pair, word, flags)
     loss[~common] += frequent.context_loss(followed[~common], flags[~common])
+    return loss
+
+
+def _settle_bucket(rows: pd.DataFrame, frequent: Frequent) -> pd.DataFrame:
+    """The losses of one bucket's occurrences, summed per text. Words are taken
+    in ``SLICES`` turns, so that the tables in use stay small."""
+    known = rows["n_words"].notna()
+    away = rows[~known]
+    sent = np.frombuffer(b"".join(away["shares"]), _SENT)
+    turn = (np.where(sent["flags"] & _COMMON != 0, sent["pair"], sent["word"]) % SLICES).astype(np.uint8)
+    loss = np.zeros((len(sent), 2), np.float32)
+    for number in range(SLICES):
+        found = np.flatnonzero(turn == number)
+        loss[found] = _losses(sent[found], frequent)
     ends = np.cumsum([len(each) // _SENT.itemsize for each in away["shares"]], dtype=int)
     shares = [_packed(text, part) for text, part in zip(np.split(sent["text"], ends[:-1]), np.split(loss, ends[:-1]))]
     return pd.concat([rows[known], away.assign(shares=shares[:len(away)])])[["part", "ids", "n_words", "shares"]]
