@@ -11,6 +11,7 @@ from basketlens.session import shared_dir
 
 BITMAP_BITS = 1 << 26
 GROUP_CHARS = 1_000_000
+BATCH_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -18,6 +19,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting what its session hands to a Python worker at once.
+
+    Spark limits such batches by rows first, and 10,000 long texts fill hundreds
+    of megabytes once a worker has unpacked them. The session keeps the limit of
+    about ``BATCH_BYTES``; results don't depend on it.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """The texts, null as empty, in lists of about ``GROUP_CHARS`` characters."""
     group, size = [], 0

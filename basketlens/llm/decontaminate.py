@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import read_table
+from basketlens.llm.common import in_small_batches, read_table
 
 GRAM = 8
 EDIT_PERCENT = 10
@@ -167,7 +167,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     passages match nothing; repeated document rows give repeated results.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id string, item_id string, edits int, end_char long"
     found = spark.createDataFrame([], schema)
     for block in _blocks(benchmark, item_key, item_text):

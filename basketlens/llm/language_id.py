@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from basketlens.llm.common import in_groups, read_table
+from basketlens.llm.common import in_groups, in_small_batches, read_table
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 5_000
@@ -94,7 +94,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_rows: int
     language are taken, chosen by a hash of the text; rarer languages give all
     of theirs. The model has ``GRAM_SLOTS`` weights per language.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    labelled = in_small_batches(docs).select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
@@ -221,7 +221,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: st
         for batch in batches:
             yield pd.DataFrame(list(labeller.predict(batch)), columns=["lang_pred", "score", "spans"])
 
-    return docs.withColumn(into, label(F.col(text)))
+    return in_small_batches(docs).withColumn(into, label(F.col(text)))
 
 
 def held_out(key: Column) -> Column:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import bitmap, maybe_in, read_table, settled
+from basketlens.llm.common import bitmap, in_small_batches, maybe_in, read_table, settled
 from basketlens.llm.components import connected_components
 from basketlens.llm.shingles import mix, shingle_hashes
 
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     Repeated rows are all returned.
     """
     id_type = docs.schema[key].dataType
-    source = docs.select(F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"),
+    source = in_small_batches(docs).select(F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"),
                          F.xxhash64(F.col(text)).alias("stamp"))
     profiles = settled(_profiles(source, words, percent))
     real = profiles.where("n_shingles > 0 and doc_id is not null")

@@ -9,12 +9,13 @@ import random
 import uuid
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketlens.llm import chat_format, decontaminate, lm_scoring, sharding, warc
-from basketlens.llm.common import marked
+from basketlens.llm.common import BATCH_BYTES, in_small_batches, marked
 from basketlens.session import shared_dir
 from tests.llm.conftest import ENGLISH, GERMAN, prose
 
@@ -193,3 +194,15 @@ def test_passage_search_equals_the_full_table():
             assert [hit[1] for hit in found] == [edits] * (edits <= decontaminate.edit_budget(len(passage)))
             hits += len(found)
     assert 100 < hits < 400
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def count(batches):
+        for batch in batches:
+            yield pd.DataFrame({"rows": [len(batch)], "characters": [batch["text"].str.len().sum()]})
+
+    found = in_small_batches(texts).mapInPandas(count, "rows long, characters long").collect()
+    assert sum(row["rows"] for row in found) == 3000
+    assert max(row["characters"] for row in found) < 2 * BATCH_BYTES
