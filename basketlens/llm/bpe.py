@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlens.llm.common import in_groups, read_table
+from basketlens.llm.common import in_groups, in_small_batches, read_table
 
 WORD_CACHE = 500_000
 CHUNK_CACHE = 20_000
@@ -144,7 +145,7 @@ class ChunkCodec:
         self.encoder = PieceEncoder(path)
         self.tokenizer = self.encoder.tokenizer
         self.words: dict[str, tuple[int, ...]] = {}
-        self.chunks: dict[bytes, list[int]] = {}
+        self.chunks: dict[bytes, array] = {}
         self.joins: dict[tuple[str, str, str], list[int] | None] = {}
 
     def _learn(self, pieces: set[str]) -> None:
@@ -203,7 +204,7 @@ class ChunkCodec:
                 plans.append(plan)
             joins = dict(zip(joins, self._agreed(list(joins)))) if joins else {}
             self._learn(set(chain.from_iterable(fresh.values())))
-            coded = {digest: self._ids(pieces) for digest, pieces in fresh.items()}
+            coded = {digest: array("i", self._ids(pieces)) for digest, pieces in fresh.items()}
             for text, plan in zip(group, plans):
                 yield self._assembled(text, plan, coded, joins)
             for kept, new, size in ((self.chunks, coded, CHUNK_CACHE), (self.joins, joins, JOIN_CACHE)):
@@ -245,10 +246,12 @@ def encode_texts(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     """One row per input row: doc_id and input_ids, the ids of the whole text.
 
     Null and empty texts have no ids. ``path`` must be readable on every
-    worker. Columns of ``docs`` other than the two named are not read.
+    worker. Columns of ``docs`` other than the two named are not read. What a
+    task keeps for reuse goes with it, as the worker may serve other jobs next.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = codec(path)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        coder = ChunkCodec(path)
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "input_ids": list(coder.encode(batch["text"]))})
 
@@ -256,7 +259,7 @@ def encode_texts(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
 
 
 def _typed(docs: DataFrame, key: str, text: str, function, columns: str) -> DataFrame:
-    rows = docs.select(F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"))
     made = rows.mapInPandas(function, f"doc_id string, {columns}")
     return made.withColumn("doc_id", F.col("doc_id").cast(docs.schema[key].dataType))
 
