@@ -64,19 +64,21 @@ def purchase_journeys(events: DataFrame, products: DataFrame, days: int = JOURNE
     this order and within ``days`` of a view.
 
     It is enough to test each cart event with the last view before it, whose time
-    limit is the latest, and with the first purchase after it.
+    limit is the latest, and each purchase with the latest such view of the cart
+    events before it. Both are running maxima, so long journeys take linear time.
     """
     limit = days * 24 * 3600 * 1_000_000
     kind = F.col("event_type")
     steps = (events.filter(F.col("user_id").isNotNull() & kind.isin("view", "cart", "purchase"))
              .select("user_id", "product_id", "event_type", _micros("event_timestamp").alias("at")).distinct())
-    journey = Window.partitionBy("user_id", "product_id").orderBy("at")
-    view = F.max(F.when(kind == "view", F.col("at"))).over(journey.rangeBetween(Window.unboundedPreceding, -1))
-    purchase = F.min(F.when(kind == "purchase", F.col("at"))).over(journey.rangeBetween(1, Window.unboundedFollowing))
-    in_time = (kind == "cart") & (F.col("at") - F.col("view") <= limit)
-    per_journey = (steps.withColumns({"view": view, "purchase": purchase}).groupBy("user_id", "product_id")
-                   .agg(F.max(kind == "view").alias("viewed"), F.coalesce(F.max(in_time), F.lit(False)).alias("carted"),
-                        F.coalesce(F.max(in_time & (F.col("purchase") - F.col("view") <= limit)), F.lit(False)).alias("bought"))
+    earlier = Window.partitionBy("user_id", "product_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    view = F.max(F.when(kind == "view", F.col("at"))).over(earlier)
+    carted_view = F.max(F.when(kind == "cart", F.col("view"))).over(earlier)
+    carted = (kind == "cart") & (F.col("at") - F.col("view") <= limit)
+    bought = (kind == "purchase") & (F.col("at") - F.col("carted_view") <= limit)
+    per_journey = (steps.withColumn("view", view).withColumn("carted_view", carted_view).groupBy("user_id", "product_id")
+                   .agg(F.max(kind == "view").alias("viewed"), F.coalesce(F.max(carted), F.lit(False)).alias("carted"),
+                        F.coalesce(F.max(bought), F.lit(False)).alias("bought"))
                    .filter("viewed").groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("viewed"), F.count_if("carted").alias("carted"), F.count_if("bought").alias("bought")))
     return (per_journey.join(products.select("product_id", "category"), "product_id").groupBy("category")

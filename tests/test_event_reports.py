@@ -4,6 +4,7 @@ edges of their time limits, and streams that go on."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 import shutil
 from pathlib import Path
 
@@ -55,6 +56,24 @@ def test_touchpoints_take_the_last_event_up_to_the_order(spark):
     assert found == {"O1": (3, "Q"), "O2": (4, None), "O3": (None, None), "O4": (None, None)}
 
 
+def test_long_journeys_take_running_totals_only(spark):
+    rng = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    steps = [(rng.choice("ABC"), rng.choice("PQRS"), rng.choice(["view", "cart", "purchase"]), rng.randrange(90)) for _ in range(70)]
+    found = journeys.purchase_journeys(
+        events(spark, *[(i, user, item, kind, (start + dt.timedelta(days=day)).isoformat()) for i, (user, item, kind, day) in enumerate(steps)]),
+        builders.products(spark, [builders.product(item, item) for item in "PQRS"]))
+    # A frame that reaches to the end of a journey is read again for each of its rows.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+    expected = {}
+    for user, item in {step[:2] for step in steps if step[2] == "view"}:
+        days = {kind: [d for u, p, k, d in steps if (u, p, k) == (user, item, kind)] for kind in ("view", "cart", "purchase")}
+        carted = [(v, c) for v in days["view"] for c in days["cart"] if v < c <= v + 30]
+        bought = any(c < b <= v + 30 for v, c in carted for b in days["purchase"])
+        expected[item] = tuple(map(sum, zip(expected.get(item, (0, 0, 0)), (1, bool(carted), bought))))
+    assert {r.category: (r.viewed, r.carted, r.bought) for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("report, sql", [
     (jobs.customer_visits, journeys.CUSTOMER_VISITS_SQL), (jobs.purchase_journeys, journeys.PURCHASE_JOURNEYS_SQL),
     (jobs.order_touchpoints, touchpoints.ORDER_TOUCHPOINTS_SQL), (jobs.unbought_cart_alerts, cart_alerts.UNBOUGHT_CARTS_SQL)])
