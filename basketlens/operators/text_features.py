@@ -8,7 +8,10 @@ bigrams share one budget of the most frequent terms, ``idf = ln((1 + n) /
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions import lexicons as L
@@ -129,26 +132,35 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
+def feature_stages(terms: list[str], idf: list[float]) -> list:
+    """Vectoriser stages: term counts over the vocabulary, IDF, L2 norm."""
+    counts = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="tf")
+    scaled = ElementwiseProduct(scalingVec=DenseVector(idf), inputCol="tf", outputCol="tfidf")
+    return [counts, scaled, Normalizer(inputCol="tfidf", outputCol="features", p=2.0)]
+
+
 def term_weights(keyed: DataFrame, keys: list[str], vocabulary: DataFrame) -> DataFrame:
     """Long-form L2-normalised TF-IDF: ``(*keys, term, weight)``.
 
     ``keyed`` holds one row per key with ``terms``; ``vocabulary`` holds
-    ``(term, idf)`` and is bounded by the vocabulary size, so it is
-    broadcast. Rows stay in the key's partition from the explode to the
-    per-key norm, so this adds no shuffle beyond the one that made the keys.
+    ``(term, idf)`` and is bounded by the vocabulary size, so it is collected.
+    Weights are computed within the row, so a task never holds the terms of
+    many reviews at once.
     """
-    vocab = F.broadcast(vocabulary.select("term", "idf"))
-    counts = (keyed.select(*keys, F.explode("terms").alias("term"))
-              .join(vocab, "term")
-              .groupBy(*keys, "term")
-              .agg((F.count(F.lit(1)) * F.first("idf")).alias("raw")))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
-    return counts.select(*keys, "term", (F.col("raw") / norm).alias("weight"))
+    found = vocabulary.select("term", "idf").collect()
+    if not found:
+        return keyed.select(*keys, F.lit("").alias("term"), F.lit(0.0).alias("weight")).limit(0)
+    terms = [r["term"] for r in found]
+    weighted = PipelineModel(stages=feature_stages(terms, [float(r["idf"]) for r in found])).transform(keyed)
+    vector = F.unwrap_udt(F.col("features"))
+    present = F.zip_with(vector["indices"], vector["values"], lambda index, weight: F.struct(
+        F.get(F.lit(terms), index).alias("term"), weight.alias("weight")))
+    return weighted.select(*keys, F.inline(present))
 
 
 def tfidf_weights(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(review_id, term, weight)`` for each distinct review and present term."""
-    keyed = with_terms(distinct_reviews(reviews).select("review_id", "review_text"))
+    keyed = with_terms(distinct_reviews(reviews.select("review_id", "review_text")))
     return term_weights(keyed, ["review_id"], vocabulary)
 
 

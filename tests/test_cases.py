@@ -148,6 +148,16 @@ def test_clean_text_laws(spark):
     assert [r.c for r in once.collect()] == ["best best", "cole caf x"]
 
 
+def test_tfidf_weights_stay_within_the_review(spark):
+    reviews = B.reviews(spark, [{"review_id": f"R{i % 3}", "rating": 5, "review_text": "good good sound"} for i in range(6)])
+    weights = text_features.tfidf_weights(reviews, text_features.tfidf_vocabulary(reviews))
+    # Terms of many reviews are never sorted or grouped together.
+    assert "Window" not in weights._jdf.queryExecution().toString()
+    assert weights.count() == 3 * 4
+    unrated = reviews.withColumn("rating", F.lit(3))
+    assert text_features.tfidf_weights(reviews, text_features.tfidf_vocabulary(unrated)).count() == 0
+
+
 def test_tfidf_weights_two_documents(spark):
     rows = [{"review_id": "r1", "product_id": "p", "rating": 5, "review_text": "red box",
              "review_date": B.ts("2024-01-01T00:00:00")},
