@@ -15,9 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -26,7 +24,7 @@ from basketlens.functions.columns import holdout_flag, split_hash
 from basketlens.functions.stats import fit_partitions, holdout_accuracy, ranked_top_k
 from basketlens.functions.text import aspect_map, complaint_labels, is_blank
 from basketlens.operators.text_features import (
-    LABELLED_RATINGS, distinct_reviews, sentiment_label, vocabulary_from_terms, with_terms,
+    LABELLED_RATINGS, distinct_reviews, feature_stages, sentiment_label, vocabulary_from_terms, with_terms,
 )
 
 BACKGROUND_ROWS = 300
@@ -58,17 +56,13 @@ class SentimentModel:
 
 
 def _labelled(reviews: DataFrame, seed: int) -> DataFrame:
-    return (with_terms(reviews.filter(F.col("rating").isin(*LABELLED_RATINGS)))
-            .withColumn("label", sentiment_label().cast("double"))
-            .withColumn("is_test", holdout_flag("review_id", seed))
-            .withColumn("split_hash", split_hash("review_id", seed)))
-
-
-def feature_stages(terms: list[str], idf: list[float]) -> list:
-    """Vectoriser stages: term counts over the vocabulary, IDF, L2 norm."""
-    counts = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="tf")
-    scaled = ElementwiseProduct(scalingVec=DenseVector(idf), inputCol="tf", outputCol="tfidf")
-    return [counts, scaled, Normalizer(inputCol="tfidf", outputCol="features", p=2.0)]
+    """Terms, label and hold-out side of the rated reviews, dealt evenly over
+    partitions whose number follows from theirs: terms take far more room than the
+    files they come from."""
+    rated = reviews.filter(F.col("rating").isin(*LABELLED_RATINGS)).select("review_id", "rating", "review_text")
+    return (with_terms(rated.repartition(fit_partitions(rated.count())))
+            .select("review_id", "terms", sentiment_label().cast("double").alias("label"),
+                    holdout_flag("review_id", seed).alias("is_test"), split_hash("review_id", seed).alias("split_hash")))
 
 
 def _accuracy(scored: DataFrame) -> dict:

@@ -8,6 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from basketlens.__main__ import report_names
+from basketlens.functions.stats import fit_partitions
 from basketlens.operators import churn, sentiment
 from basketlens.plans import jobs
 from tests import builders
@@ -60,3 +61,10 @@ def test_mean_order_value_is_the_same_in_both_reports(spark):
 
 def test_report_names_are_reports():
     assert not {"churn_model", "sentiment_model"} & set(report_names()) and "rfm_segments" in report_names()
+
+
+def test_training_reviews_are_dealt_evenly(spark):
+    rows = builders.reviews(spark, [{"review_id": f"R{i}", "rating": 1 + i % 5, "review_text": "good"} for i in range(100)])
+    labelled = sentiment._labelled(rows.coalesce(1), 42)
+    assert labelled.rdd.getNumPartitions() == fit_partitions(80) and labelled.count() == 80
+    assert "review_text" not in labelled.columns and "clean_text" not in labelled.columns
