@@ -159,6 +159,8 @@ def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_tr
     users = holdout_users(features, seed) if hold_out else features.withColumn("is_test", F.lit(False))
     users = _label(users).persist()
     data = (users.repartition(fit_partitions(users.count()), "user_id").sortWithinPartitions("user_id").persist())
+    data.count()
+    users.unpersist()
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                     maxDepth=max_depth, maxBins=max_bins, seed=seed,
@@ -169,7 +171,6 @@ def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_tr
     row = holdout_accuracy(test).first()
     train_rows = train.count()
     data.unpersist()
-    users.unpersist()
     metrics = {"train_rows": int(train_rows), "test_rows": int(row["test_rows"]),
                "accuracy": row["accuracy"], "majority_share": row["majority_share"]}
     return ChurnModel(model, metrics)

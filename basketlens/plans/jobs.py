@@ -8,6 +8,7 @@ work lives in ``basketlens.operators``.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,17 @@ def _memo(spark: SparkSession, kind: str, source_dir: str, fit):
     return _FITTED[key]
 
 
+def _stored(spark: SparkSession, kind: str, source_dir: str, make) -> DataFrame:
+    """``make()`` as a table in the shared folder, written once per application, so
+    that a report and its model fit don't each compute it again."""
+    def write() -> str:
+        path = f"{scoped_dir(spark, kind, source_dir)}-{uuid.uuid4().hex}"
+        make().write.parquet(path)
+        return path
+
+    return spark.read.parquet(_memo(spark, kind, source_dir, write))
+
+
 def sentiment_model(spark: SparkSession, source_dir: str) -> sentiment.SentimentModel:
     """The review classifier fitted on ``source_dir`` (once per application)."""
     return _memo(spark, "sentiment", source_dir,
@@ -56,13 +68,14 @@ def sentiment_model(spark: SparkSession, source_dir: str) -> sentiment.Sentiment
 
 
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sentiment.score_reviews(sentiment_model(spark, source_dir),
-                                   _tables(spark, source_dir).reviews)
+    return _stored(spark, "scored-reviews", source_dir, lambda: sentiment.score_reviews(
+        sentiment_model(spark, source_dir), _tables(spark, source_dir).reviews))
 
 
 def _churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return churn.churn_features(t.orders, _scored(spark, source_dir), t.events)
+    return _stored(spark, "churn-features", source_dir, lambda: churn.churn_features(
+        t.orders, _scored(spark, source_dir), t.events))
 
 
 def churn_model(spark: SparkSession, source_dir: str) -> churn.ChurnModel:
@@ -426,7 +439,7 @@ def model_store_reload(spark: SparkSession, source_dir: str) -> DataFrame:
             F.col(score).eqNullSafe(F.col("fitted")).alias("matches_fitted"))
 
     texts = compared("sentiment", "review_id", "sentiment_confidence", sentiment.score_reviews(store.load_sentiment(), reviews),
-                     sentiment.score_reviews(text_model, reviews), ["review_id", "clean_text"])
+                     _scored(spark, source_dir), ["review_id", "clean_text"])
     return texts.union(compared("churn", "user_id", "churn_probability", churn.churn_predictions(store.load_churn(), features),
                                 churn.churn_predictions(forest, features), ["user_id"]))
 

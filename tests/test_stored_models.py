@@ -68,3 +68,10 @@ def test_training_reviews_are_dealt_evenly(spark):
     labelled = sentiment._labelled(rows.coalesce(1), 42)
     assert labelled.rdd.getNumPartitions() == fit_partitions(80) and labelled.count() == 80
     assert "review_text" not in labelled.columns and "clean_text" not in labelled.columns
+
+
+def test_scores_and_features_are_computed_once(spark, sf_small):
+    for table in (jobs._scored, jobs._churn_features):
+        files = set(table(spark, sf_small).inputFiles())
+        assert files == set(table(spark, sf_small).inputFiles())
+        assert files and not any(sf_small in file for file in files)
