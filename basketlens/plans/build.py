@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.stats import cached
 from basketlens.operators import churn, clv, health, rfm, sentiment
 from basketlens.plans.models import ModelStore
 from basketlens.sources import load_shop_tables
@@ -57,11 +58,12 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, st
     write_table(clv.customer_clv(orders), warehouse_dir, "customer_clv")
 
     features = churn.churn_features(orders, scored, events)
-    churn_model = churn.train_churn_model(features)
-    store.save_churn(churn_model)
-    log.info("churn hold-out: %s", churn_model.metrics)
-    write_table(churn.churn_predictions(churn_model, features), warehouse_dir,
-                "churn_predictions")
+    with cached(features):
+        churn_model = churn.train_churn_model(features)
+        store.save_churn(churn_model)
+        log.info("churn hold-out: %s", churn_model.metrics)
+        write_table(churn.churn_predictions(churn_model, features), warehouse_dir,
+                    "churn_predictions")
     write_table(health.product_health(products, items, orders, scored), warehouse_dir,
                 "product_health")
     return BuildResult(warehouse_dir, store_dir, text_model.metrics, churn_model.metrics)

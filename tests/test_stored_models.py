@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.__main__ import report_names
 from basketlens.functions.stats import fit_partitions
 from basketlens.operators import churn, sentiment
 from basketlens.plans import jobs
+from basketlens.plans.build import build_warehouse
 from tests import builders
 
 
@@ -71,7 +73,21 @@ def test_training_reviews_are_dealt_evenly(spark):
 
 
 def test_scores_and_features_are_computed_once(spark, sf_small):
+    spark.catalog.clearCache()  # A cached table names no files.
     for table in (jobs._scored, jobs._churn_features):
         files = set(table(spark, sf_small).inputFiles())
         assert files == set(table(spark, sf_small).inputFiles())
         assert files and not any(sf_small in file for file in files)
+
+
+def test_the_build_keeps_its_churn_features_for_the_predictions(spark, sf_small, tmp_path, monkeypatch):
+    kept = []
+
+    def fit(features):
+        kept.append(features.storageLevel.useMemory)
+        raise InterruptedError
+
+    monkeypatch.setattr(churn, "train_churn_model", fit)
+    with pytest.raises(InterruptedError):
+        build_warehouse(spark, sf_small, str(tmp_path / "warehouse"), str(tmp_path / "models"))
+    assert kept == [True]
