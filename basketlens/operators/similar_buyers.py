@@ -5,31 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.stats import ranked_top_k
+from basketlens.functions.stats import number_rows, ranked_top_k
 from basketlens.operators.recommend import USER_PURCHASES_SQL
 
-SIMILARITY = "decimal(18,9)"
+SCALE = 1_000_000_000
+PURCHASES_PER_PARTITION = 100_000
 
 
-def product_neighbours(purchases: DataFrame, n: int = 50) -> DataFrame:
-    """``(product_id, neighbour_id, similarity)``: each product's ``n`` most similar ones.
+def numbered_products(purchases: DataFrame) -> DataFrame:
+    """``(product_id, product, buyers)``: bought products numbered in the order of
+    their ids, which take far less room than the ids, with their buyers."""
+    buyers = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    return number_rows(buyers, [F.col("product_id")], "product")
+
+
+def product_neighbours(bought: DataFrame, n: int = 50) -> DataFrame:
+    """``(product, neighbours)`` from ``(user_id, product, buyers)``: each product's
+    ``n`` most similar ones as ``(product, similarity)`` in billionths.
 
     Similarity is the number of buyers of both over the geometric mean of the
-    two products' buyers. Each pair is counted once, from the smaller id, and
-    mirrored afterwards; ties go to the smaller neighbour id.
+    two products' buyers. Each pair is counted once, from the smaller number, and
+    mirrored afterwards; ties go to the smaller neighbour.
     """
-    bought = purchases.select("user_id", "product_id")
-    left, right = bought.toDF("user_id", "p1"), bought.toDF("user_id", "p2")
-    pairs = left.join(right, "user_id").filter("p1 < p2").groupBy("p1", "p2").agg(F.count(F.lit(1)).alias("both"))
-    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    left, right = bought.toDF("user_id", "p1", "n1"), bought.toDF("user_id", "p2", "n2")
+    pairs = left.join(right, "user_id").filter("p1 < p2").groupBy("p1", "p2", "n1", "n2").agg(F.count(F.lit(1)).alias("both"))
     similarity = F.round(F.col("both") / F.sqrt(F.col("n1").cast("double") * F.col("n2")), 9)
-    scored = (pairs.join(buyers.toDF("p1", "n1"), "p1").join(buyers.toDF("p2", "n2"), "p2")
-              .select("p1", "p2", similarity.alias("similarity")).filter("similarity > 0"))
-    both_ways = scored.select(F.explode(F.array(F.struct(F.col("p1").alias("product_id"), F.col("p2").alias("neighbour_id")),
-                                                F.struct(F.col("p2").alias("product_id"), F.col("p1").alias("neighbour_id")))).alias("pair"),
-                              "similarity").select("pair.*", "similarity")
-    ranked = ranked_top_k(both_ways, n, [F.col("similarity").desc(), F.col("neighbour_id").asc()], partition_by=["product_id"])
-    return ranked.drop("rank")
+    scored = pairs.select("p1", "p2", F.round(similarity * SCALE).cast("int").alias("similarity")).filter("similarity > 0")
+    both_ways = scored.select(F.inline(F.array(F.struct(F.col("p1").alias("product"), F.col("p2").alias("neighbour")),
+                                               F.struct(F.col("p2").alias("product"), F.col("p1").alias("neighbour")))), "similarity")
+    ranked = ranked_top_k(both_ways, n, [F.col("similarity").desc(), F.col("neighbour").asc()], partition_by=["product"])
+    return ranked.groupBy("product").agg(
+        F.collect_list(F.struct(F.col("neighbour").alias("product"), "similarity")).alias("neighbours"))
 
 
 def collaborative_recommendations(purchases: DataFrame, products: DataFrame, k: int = 8, n: int = 50) -> DataFrame:
@@ -37,15 +43,27 @@ def collaborative_recommendations(purchases: DataFrame, products: DataFrame, k:
 
     A product scores the sum of its similarities to the buyer's purchases that
     have it as a neighbour; products already bought are left out. Sums run in
-    fixed point, so scores and ties don't depend on the order of rows.
+    whole billionths, so scores and ties don't depend on the order of rows.
+
+    Neighbours travel to the buyer as two short arrays for each purchase and are
+    spread over rows only there, where they are also summed and ranked.
     """
-    bought = purchases.select("user_id", "product_id")
-    candidates = (bought.join(product_neighbours(purchases, n), "product_id")
-                  .groupBy("user_id", F.col("neighbour_id").alias("product_id"))
-                  .agg(F.sum(F.col("similarity").cast(SIMILARITY)).cast("double").alias("score"))
-                  .join(bought, ["user_id", "product_id"], "left_anti"))
-    ranked = ranked_top_k(candidates, k, [F.col("score").desc(), F.col("product_id").asc()], partition_by=["user_id"])
-    return (ranked.join(products.select("product_id", "product_name", "category"), "product_id", "left")
+    purchases = purchases.select("user_id", "product_id")
+    numbers = numbered_products(purchases)
+    bought = purchases.join(numbers, "product_id").select("user_id", "product", "buyers")
+    total = numbers.agg(F.sum("buyers")).first()[0] or 0
+    near = (bought.join(product_neighbours(bought, n), "product")
+            .select("user_id", "product", F.col("neighbours.product").alias("others"), F.col("neighbours.similarity").alias("similarities"))
+            .repartition(-(-total // PURCHASES_PER_PARTITION) or 1, "user_id"))
+    # A purchase is listed without similarity, to tell it from candidates.
+    listed = F.arrays_zip(F.concat(F.array("product"), "others").alias("product"),
+                          F.concat(F.array(F.lit(None).cast("int")), "similarities").alias("similarity"))
+    candidates = (near.select("user_id", F.inline(listed)).groupBy("user_id", "product")
+                  .agg(F.sum("similarity").alias("total"), F.count_if(F.col("similarity").isNull()).alias("own"))
+                  .filter("own = 0").select("user_id", "product", (F.col("total") / F.lit(float(SCALE))).alias("score")))
+    ranked = ranked_top_k(candidates, k, [F.col("score").desc(), F.col("product").asc()], partition_by=["user_id"])
+    return (ranked.join(numbers.select("product", "product_id"), "product")
+            .join(products.select("product_id", "product_name", "category"), "product_id", "left")
             .select("user_id", "rank", "product_id", "product_name", "category", "score"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from basketlens.functions.lexicons import COMPLAINT_PHRASES
@@ -60,6 +62,14 @@ def test_similar_buyers_lead_to_the_other_product(spark):
     assert rows == [("B", 1, "Q", "Product Q", None, 0.707106781)]
 
 
+def test_neighbours_are_spread_over_rows_only_with_their_buyer(spark, capsys):
+    catalog = b.products(spark, [b.product("P"), b.product("Q")])
+    bought = spark.createDataFrame([("A", "P"), ("A", "Q"), ("B", "P")], "user_id string, product_id string")
+    collaborative_recommendations(bought, catalog).explain()
+    moved = re.findall(r"hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert moved and not [keys for keys in moved if "user_id" in keys and "product" in keys]
+
+
 def test_complaints_share_and_top_product(spark):
     def review(rid, product, text):
         return {"review_id": rid, "user_id": "u", "product_id": product, "rating": 1, "review_text": text,
