@@ -161,11 +161,15 @@ def quintile_score(value: str | Column, edges: Column, on_ties: str = "collapse"
 
 ROWS_PER_FIT_PARTITION = 50_000
 
+#: For short numeric rows. A fit passes over them up to hundreds of times, and each
+#: pass starts a task for every partition.
+VECTORS_PER_FIT_PARTITION = 250_000
 
-def fit_partitions(rows: int, least: int = 8) -> int:
+
+def fit_partitions(rows: int, least: int = 8, most_rows: int = ROWS_PER_FIT_PARTITION) -> int:
     """Partitions for a model fit, from the number of rows alone, so that equal data
     is laid out alike on every cluster."""
-    return max(least, -(-rows // ROWS_PER_FIT_PARTITION))
+    return max(least, -(-rows // most_rows))
 
 
 def minmax_score(df: DataFrame, value_col: str, eps: float = 1e-9) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import elapsed_days, holdout_flag, money, money_sum
 from basketlens.functions.stats import (
-    equal_width_histogram, fit_partitions, holdout_accuracy, ranked_top_k, scalar,
+    VECTORS_PER_FIT_PARTITION, equal_width_histogram, fit_partitions, holdout_accuracy, ranked_top_k, scalar,
 )
 
 FEATURES = (
@@ -158,7 +158,8 @@ def train_churn_model(features: DataFrame, cols=FEATURES, seed: int = 42, num_tr
     """
     users = holdout_users(features, seed) if hold_out else features.withColumn("is_test", F.lit(False))
     users = _label(users).persist()
-    data = (users.repartition(fit_partitions(users.count()), "user_id").sortWithinPartitions("user_id").persist())
+    parts = fit_partitions(users.count(), most_rows=VECTORS_PER_FIT_PARTITION)
+    data = users.repartition(parts, "user_id").sortWithinPartitions("user_id").persist()
     data.count()
     users.unpersist()
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")

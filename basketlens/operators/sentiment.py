@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from basketlens.functions.columns import holdout_flag, split_hash
-from basketlens.functions.stats import fit_partitions, holdout_accuracy, ranked_top_k
+from basketlens.functions.stats import VECTORS_PER_FIT_PARTITION, fit_partitions, holdout_accuracy, ranked_top_k
 from basketlens.functions.text import aspect_map, complaint_labels, is_blank
 from basketlens.operators.text_features import (
     LABELLED_RATINGS, distinct_reviews, feature_stages, sentiment_label, vocabulary_from_terms, with_terms,
@@ -79,36 +79,37 @@ def train_sentiment_model(reviews: DataFrame, size: int = 3000, seed: int = 42,
     summed log-loss plus half the squared weights times ``1 / c``, which in
     MLlib's mean-loss form is ``regParam = 1 / (c * n_train)`` without
     feature standardisation. The training vectors lie by review id in
-    partitions whose number follows from that of the reviews.
+    partitions whose number follows from that of the reviews. Terms take far more
+    room than vectors, so they are let go before the fit.
     """
     labelled = _labelled(reviews, seed).persist()
     vocab = vocabulary_from_terms(labelled, size).orderBy("rank").select("term", "idf").collect()
     terms = [r["term"] for r in vocab]
     idf = [float(r["idf"]) for r in vocab]
     features = PipelineModel(stages=feature_stages(terms, idf))
-    train = features.transform(labelled.filter(~F.col("is_test"))).select("review_id", "features", "label")
-    n_train = train.count()
+    n_train = labelled.filter(~F.col("is_test")).count()
     if n_train == 0:
         raise ValueError("no labelled training reviews")
-    train = train.repartition(fit_partitions(n_train), "review_id").sortWithinPartitions("review_id", F.hash("features")).persist()
-    train.count()
+    vectors = (features.transform(labelled).select("review_id", "features", "label", "is_test", "split_hash")
+               .repartition(fit_partitions(n_train, most_rows=VECTORS_PER_FIT_PARTITION), "review_id")
+               .sortWithinPartitions("review_id", F.hash("features")).persist())
+    vectors.count()
+    labelled.unpersist()
+    train = vectors.filter(~F.col("is_test"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (c * n_train), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, family="binomial")
-    lr_model = lr.fit(train)
-    train.unpersist()
+    lr_model = lr.fit(train.select("features", "label"))
     pipeline = PipelineModel(stages=feature_stages(terms, idf) + [lr_model])
     metrics = {"train_rows": int(n_train)}
-    metrics.update(_accuracy(pipeline.transform(labelled.filter(F.col("is_test")))))
-    background = (features.transform(
-        labelled.filter(~F.col("is_test")).orderBy("split_hash", "review_id")
-        .limit(BACKGROUND_ROWS)).select("features").collect())
+    metrics.update(_accuracy(lr_model.transform(vectors.filter("is_test"))))
+    background = train.orderBy("split_hash", "review_id").limit(BACKGROUND_ROWS).select("features").collect()
+    vectors.unpersist()
     mean = np.zeros(len(terms))
     for row in background:
         mean += row["features"].toArray()
     if background:
         mean /= len(background)
-    labelled.unpersist()
     coefs = lr_model.coefficients.toArray().tolist() if terms else []
     return SentimentModel(pipeline, terms, idf, coefs, float(lr_model.intercept),
                           mean.tolist(), metrics)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.__main__ import report_names
-from basketlens.functions.stats import fit_partitions
+from basketlens.functions.stats import VECTORS_PER_FIT_PARTITION, fit_partitions
 from basketlens.operators import churn, sentiment
 from basketlens.plans import jobs
 from basketlens.plans.build import build_warehouse
@@ -72,6 +72,26 @@ def test_training_reviews_are_dealt_evenly(spark):
     assert "review_text" not in labelled.columns and "clean_text" not in labelled.columns
 
 
+def test_terms_are_let_go_before_the_classifier_is_fitted(spark, monkeypatch):
+    rows = builders.reviews(spark, [{"review_id": f"R{i}", "rating": 1 + i % 5, "review_text": "good"} for i in range(100)])
+    labelled = sentiment._labelled(rows, 42)
+    kept = []
+
+    def fit(self, train):
+        kept.append(labelled.storageLevel.useMemory)
+        raise InterruptedError
+
+    monkeypatch.setattr(sentiment, "_labelled", lambda reviews, seed: labelled)
+    monkeypatch.setattr(sentiment.LogisticRegression, "fit", fit)
+    with pytest.raises(InterruptedError):
+        sentiment.train_sentiment_model(rows)
+    assert kept == [False]
+
+
+def test_fits_on_vectors_pass_over_few_partitions():
+    assert fit_partitions(10_000_000, most_rows=VECTORS_PER_FIT_PARTITION) == 40
+
+
 def test_scores_and_features_are_computed_once(spark, sf_small):
     spark.catalog.clearCache()  # A cached table names no files.
     for table in (jobs._scored, jobs._churn_features):
