@@ -29,6 +29,8 @@ from basketlens.llm.common import in_groups, in_small_batches, read_table
 WORD_CACHE = 500_000
 CHUNK_CACHE = 20_000
 JOIN_CACHE = 100_000
+GROUP_CHARS = 250_000
+ID_BYTES = array("i").itemsize
 CHUNK_MASK = np.uint64((1 << 10) - 1)
 _WINDOW = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -114,26 +116,27 @@ class PieceEncoder:
         self.closes = np.array([s.endswith("</w>") for s in self.strings])
         self.opens = np.array([s.startswith("\u0120") for s in self.strings])
 
-    def _encode_words(self, words: list[str]) -> list[tuple[int, ...]] | None:
+    def _encode_words(self, words: list[str]) -> list[bytes] | None:
         """Ids of pieces made of a space and letters, from one call on their
         concatenation; None if the tokens don't show one word per piece."""
         ids = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
-        array = np.array(ids, dtype=np.int64)
-        starts = np.flatnonzero(self.opens[array])
+        packed = np.array(ids, dtype=np.intc)
+        starts = np.flatnonzero(self.opens[packed])
         if self.closes.any():
-            starts = np.concatenate([[0], np.flatnonzero(self.closes[array])[:-1] + 1])
+            starts = np.concatenate([[0], np.flatnonzero(self.closes[packed])[:-1] + 1])
         if len(starts) != len(words):
             return None
-        bounds = [*starts.tolist(), len(ids)]
-        return [tuple(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        data, bounds = packed.tobytes(), (np.append(starts, len(ids)) * ID_BYTES).tolist()
+        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
-    def encode(self, pieces: list[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of each distinct piece."""
+    def encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each distinct piece, packed as C integers: hundreds of
+        thousands of pieces are kept, and number objects would fill the worker."""
         words = [piece for piece in pieces if piece[:1] == " " and piece[1:].isalpha()]
         found = dict(zip(words, self._encode_words(words) or ())) if words else {}
         rest = [piece for piece in pieces if piece not in found]
         coded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else []
-        found.update(zip(rest, [tuple(e.ids) for e in coded]))
+        found.update(zip(rest, [array("i", e.ids).tobytes() for e in coded]))
         return found
 
 
@@ -144,9 +147,9 @@ class ChunkCodec:
     def __init__(self, path: str):
         self.encoder = PieceEncoder(path)
         self.tokenizer = self.encoder.tokenizer
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
         self.chunks: dict[bytes, array] = {}
-        self.joins: dict[tuple[str, str, str], list[int] | None] = {}
+        self.joins: dict[tuple[str, str, str], array | None] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         """Make sure that ``words`` holds the ids of all given pieces."""
@@ -157,10 +160,10 @@ class ChunkCodec:
         if missing:
             self.words.update(self.encoder.encode(list(missing)))
 
-    def _ids(self, pieces: list[str]) -> list[int]:
-        return list(chain.from_iterable(map(self.words.__getitem__, pieces)))
+    def _ids(self, pieces: list[str]) -> array:
+        return array("i", b"".join(map(self.words.__getitem__, pieces)))
 
-    def _agreed(self, stretches: list[tuple[str, str, str]]) -> list[list[int] | None]:
+    def _agreed(self, stretches: list[tuple[str, str, str]]) -> list[array | None]:
         """The ids of each join, from encoding it between the end of one chunk and
         the start of the next; None where these don't keep their own ids."""
         sides = [(safe_pieces(left), safe_pieces(right)) for left, _, right in stretches]
@@ -168,13 +171,13 @@ class ChunkCodec:
         found = []
         for (left, right), coded in zip(sides, self.tokenizer.encode_batch_fast(
                 ["".join(parts) for parts in stretches], add_special_tokens=False)):
-            ids, before, after = coded.ids, self._ids(left), self._ids(right)
+            ids, before, after = array("i", coded.ids), self._ids(left), self._ids(right)
             end = len(ids) - len(after)
             agree = len(before) <= end and ids[:len(before)] == before and ids[end:] == after
             found.append(ids[len(before):end] if agree else None)
         return found
 
-    def _repaired(self, left: str, join: str, right: str) -> list[int] | None:
+    def _repaired(self, left: str, join: str, right: str) -> array | None:
         """The ids of a join, from a stretch that grows until both chunks agree
         with it; None if they never do."""
         n, stretch = 1, ("", join, "")
@@ -187,7 +190,7 @@ class ChunkCodec:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """Token ids of each whole text; null counts as empty."""
-        for group in in_groups(texts):
+        for group in in_groups(texts, GROUP_CHARS):
             plans, fresh, joins = [], {}, {}
             for text in group:
                 parts, plan = stretches(text), []
@@ -204,7 +207,7 @@ class ChunkCodec:
                 plans.append(plan)
             joins = dict(zip(joins, self._agreed(list(joins)))) if joins else {}
             self._learn(set(chain.from_iterable(fresh.values())))
-            coded = {digest: array("i", self._ids(pieces)) for digest, pieces in fresh.items()}
+            coded = {digest: self._ids(pieces) for digest, pieces in fresh.items()}
             for text, plan in zip(group, plans):
                 yield self._assembled(text, plan, coded, joins)
             for kept, new, size in ((self.chunks, coded, CHUNK_CACHE), (self.joins, joins, JOIN_CACHE)):

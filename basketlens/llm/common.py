@@ -30,13 +30,13 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts, null as empty, in lists of about ``GROUP_CHARS`` characters."""
+def in_groups(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """The texts, null as empty, in lists of about ``chars`` characters."""
     group, size = [], 0
     for text in texts:
         group.append(text or "")
         size += len(group[-1])
-        if size >= GROUP_CHARS:
+        if size >= chars:
             yield group
             group, size = [], 0
     if group:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.bpe import PieceEncoder, safe_pieces, tokenizer_path
+from basketlens.llm.bpe import ID_BYTES, PieceEncoder, safe_pieces, tokenizer_path
 from basketlens.llm.common import in_groups, read_table
 
 PIECE_CACHE = 600_000
@@ -49,7 +49,7 @@ class TokenCounter:
                 missing = pieces.difference(self.known)
             if missing:
                 found = self.encoder.encode(list(missing))
-                self.known.update(zip(found, map(len, found.values())))
+                self.known.update((piece, len(ids) // ID_BYTES) for piece, ids in found.items())
             for own in cut:
                 yield sum(map(self.known.__getitem__, own))
 

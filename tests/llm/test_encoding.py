@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import pytest
 
@@ -55,6 +56,18 @@ def test_chunks_are_shared_between_texts():
     assert len(first & second) > 0.8 * len(first)
 
 
+def test_kept_words_take_little_memory():
+    codec, words = bpe.ChunkCodec(bpe.tokenizer_path("word_bpe_49k.json")), [f" {a}{b}{c}{a}" for a in GERMAN for b in ENGLISH for c in ENGLISH]
+    words = list(dict.fromkeys(words))
+    codec._learn({words[0]})
+    tracemalloc.start()
+    codec._learn(set(words))
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert list(codec._ids(words[:9])) == codec.tokenizer.encode("".join(words[:9]), add_special_tokens=False).ids
+    assert taken < 150 * len(words)
+
+
 def test_counts_equal_the_tokenizer():
     path, texts = bpe.tokenizer_path("byte_bpe_50k.json"), odd_texts()
     tokenizer = bpe.load_tokenizer(path)
