@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlens.llm.common import in_groups, in_small_batches, read_table
+from basketlens.llm.common import in_groups, in_small_batches, read_table, tidy
 
-WORD_CACHE = 500_000
+WORD_CACHE = 200_000
 CHUNK_CACHE = 20_000
 JOIN_CACHE = 100_000
 GROUP_CHARS = 250_000
@@ -256,9 +256,11 @@ def encode_texts(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         coder = ChunkCodec(path)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "input_ids": list(coder.encode(batch["text"]))})
+            # Packed one text at a time: a batch of number objects takes nine times the room.
+            ids = [np.array(found, dtype=np.int32) for found in coder.encode(batch["text"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "input_ids": ids})
 
-    return _typed(docs, key, text, encode, "input_ids array<int>")
+    return _typed(docs, key, text, tidy(encode), "input_ids array<int>")
 
 
 def _typed(docs: DataFrame, key: str, text: str, function, columns: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,26 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def return_free_memory() -> None:
+    """Give memory that nothing uses any more back to the system. Allocators keep
+    it for the process, and a Python worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def tidy(function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable:
+    """``function`` for ``mapInPandas``, returning free memory after each batch and at the end."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for made in function(batches):
+            yield made
+            del made
+            return_free_memory()
+        return_free_memory()
+
+    return run
+
+
 def in_groups(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
     """The texts, null as empty, in lists of about ``chars`` characters."""
     group, size = [], 0

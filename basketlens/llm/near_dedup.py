@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import bitmap, in_small_batches, maybe_in, read_table, settled
+from basketlens.llm.common import bitmap, in_small_batches, maybe_in, read_table, settled, tidy
 from basketlens.llm.components import connected_components
 from basketlens.llm.shingles import mix, shingle_hashes
 
@@ -90,7 +90,7 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
             made = pd.DataFrame([row(text) for text in batch["text"]], columns=["n_shingles", "node", "keys"])
             yield batch[["doc_id", "stamp"]].join(made)
 
-    return texts.mapInPandas(profile, "doc_id string, stamp long, n_shingles long, node long, keys array<long>")
+    return texts.mapInPandas(tidy(profile), "doc_id string, stamp long, n_shingles long, node long, keys array<long>")
 
 
 def _texts(wanted: DataFrame, source: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _confirmed(pairs: DataFrame, source: DataFrame, nodes: DataFrame, words: int
                 keep.append(similar(hub_set, shingle_hashes(text_a, words), percent))
             yield batch.loc[keep, ["hub", "node"]]
 
-    return both.select("hub", "node", "text_a", "text_b").mapInPandas(confirm, "hub long, node long")
+    return both.select("hub", "node", "text_a", "text_b").mapInPandas(tidy(confirm), "hub long, node long")
 
 
 def joining_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -170,7 +170,7 @@ def _remaining_links(members: DataFrame, source: DataFrame, nodes: DataFrame, wo
         links = joining_links(cell["node"].to_numpy(), cell["group"].to_numpy(), list(cell["shingles"]), percent)
         return pd.DataFrame(links, columns=["hub", "node"], dtype="int64")
 
-    sets = _texts(met.select("node").distinct(), source, nodes).mapInPandas(shingle, "node long, shingles array<long>")
+    sets = _texts(met.select("node").distinct(), source, nodes).mapInPandas(tidy(shingle), "node long, shingles array<long>")
     return met.join(sets, "node").groupBy("bucket", "a", "b").applyInPandas(compare, "hub long, node long")
 
 

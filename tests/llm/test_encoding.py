@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import subprocess
+import sys
 import tracemalloc
 
 import pytest
@@ -96,6 +98,26 @@ def test_language_of_odd_rows(docs, no_docs):
     assert {r.language.lang_pred for r in language_id.identify(docs, language_id.train(no_docs)).collect()} == {"und"}
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="reads /proc")
+def test_a_worker_keeps_no_free_memory_after_its_task():
+    # In a process of its own, as other tests leave gaps in this one's memory.
+    code = """
+from basketlens.llm.common import tidy
+def held():
+    return int(open("/proc/self/statm").read().split()[1]) * 4096 / 1e6
+def work(batches):
+    for batch in batches:
+        blocks = [bytes(2000) for _ in range(100_000)]
+        pinned.append(blocks[-1])
+        yield len(blocks)
+pinned, before = [], held()
+assert list(tidy(work)([1, 2])) == [100_000] * 2
+print(held() - before)
+"""
+    grown = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout
+    assert float(grown) < 50
+
+
 def test_spans_of_a_mixed_text(spark, docs):
     text = f"{prose(ENGLISH, 60, 7)} {prose(GERMAN, 30, 8)}"
     frame = spark.createDataFrame([(text,)], "text string")
